@@ -40,7 +40,9 @@ def decode_budget(decoded: DataFrame, group: list[str], budget: int = DECODE_BUD
 
 def fail_if(df: DataFrame, condition: Column, message: str) -> DataFrame:
     """Make any action on ``df`` fail when ``condition`` holds for a row."""
-    return df.withColumn("_check", F.when(condition, F.raise_error(F.lit(message)))).drop("_check")
+    # A filter, not a projected column: an unused column would be pruned
+    # and the check never evaluated.
+    return df.where(F.when(condition, F.raise_error(F.lit(message))).isNull())
 
 
 def oversize(value: Column, limit: int = MAX_VALUE_BYTES) -> Column:
