@@ -31,13 +31,19 @@ def build_session(app_name: str = "keyflow", master: str | None = None, conf: di
 def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and maintained tables.
 
-    This is the cluster's ``spark.checkpoint.dir``; it must be set, because
-    streaming state has to live on storage every executor and a restarted
-    driver can reach.
+    This is the cluster's ``spark.checkpoint.dir``, because streaming state
+    has to live on storage every executor and a restarted driver can reach.
+    Only a local-mode session without the setting gets a fresh folder of its
+    own under the system temp folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder for state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder for state")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-state-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -32,13 +32,20 @@ def read_log_stream(
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of a folder (or file) of parquet log segments.
+    """Streaming read of a folder of parquet log segments, or of one file.
 
-    New files appended to the folder are picked up by later micro-batches.
+    New files appended to the folder are picked up by later micro-batches. A
+    single file is streamed through its folder with a file-name filter.
     """
+    from keyflow.sources.files import is_file
+
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
     df = reader.load(path)
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
