@@ -37,15 +37,10 @@ _NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
 # ---------------------------------------------------------------------------
-# Field readers over one VARIANT field value (SQL NULL when the key is absent)
-
-
-def _absent_or_null(fv: Column) -> Column:
-    return fv.isNull() | F.is_variant_null(fv)
-
-
-def _kind(fv: Column) -> Column:
-    return F.schema_of_variant(fv)
+# Field readers. A field is described by three columns computed once per row:
+# its VARIANT value ``v`` (SQL NULL when the key is absent), its JSON type
+# ``k`` (from ``schema_of_variant``) and its text ``t``. Decoding happens in
+# stages so that these are not recomputed in every branch that uses them.
 
 
 def _object(v: Column) -> Column:
@@ -57,51 +52,58 @@ def _only_keys(obj: Column, allowed: list[str]) -> Column:
     return F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(k) for k in allowed]))) == 0
 
 
-def _string(fv: Column) -> tuple[Column, Column]:
+def _describe(fv: Column) -> Column:
+    return F.struct(fv.alias("v"), F.schema_of_variant(fv).alias("k"), F.try_variant_get(fv, "$", "string").alias("t"))
+
+
+def _absent_or_null(f: Column) -> Column:
+    return f["v"].isNull() | (f["k"] == "VOID")
+
+
+def _string(f: Column) -> tuple[Column, Column]:
     """(value, ok): a JSON string, or null."""
-    return F.try_variant_get(fv, "$", "string"), _absent_or_null(fv) | (_kind(fv) == "STRING")
+    return F.when(f["k"] == "STRING", f["t"]), _absent_or_null(f) | (f["k"] == "STRING")
 
 
-def _integer(fv: Column) -> tuple[Column, Column]:
+def _integer(f: Column) -> tuple[Column, Column]:
     """(value, ok): a JSON integer or integer string within int range, or null."""
-    text = F.try_variant_get(fv, "$", "string")
     value = (
-        F.when(_kind(fv).rlike(_INT_KINDS), F.try_variant_get(fv, "$", "int"))
-        .when((_kind(fv) == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("int"))
+        F.when(f["k"].rlike(_INT_KINDS), F.try_variant_get(f["v"], "$", "int"))
+        .when((f["k"] == "STRING") & f["t"].rlike(INTEGER_TEXT), f["t"].try_cast("int"))
     )
-    return value, _absent_or_null(fv) | value.isNotNull()
+    return value, _absent_or_null(f) | value.isNotNull()
 
 
-def _amount(fv: Column) -> tuple[Column, Column]:
+def _amount(f: Column) -> tuple[Column, Column]:
     """(value, ok): a JSON number or numeric string, rounded half up to two
     decimals, or null."""
-    text = F.try_variant_get(fv, "$", "string")
     value = (
-        F.when(_kind(fv).rlike(_NUMBER_KINDS), F.try_variant_get(fv, "$", "decimal(18,2)"))
-        .when((_kind(fv) == "STRING") & text.rlike(NUMBER_TEXT), text.try_cast(AMOUNT))
+        F.when(f["k"].rlike(_NUMBER_KINDS), F.try_variant_get(f["v"], "$", "decimal(18,2)"))
+        .when((f["k"] == "STRING") & f["t"].rlike(NUMBER_TEXT), f["t"].try_cast(AMOUNT))
     )
-    return value, _absent_or_null(fv) | value.isNotNull()
+    return value, _absent_or_null(f) | value.isNotNull()
 
 
-def _iso_local(fv: Column) -> tuple[Column, Column]:
+def _iso_local(f: Column) -> tuple[Column, Column]:
     """(value, ok): an ISO local date-time string (up to 9 fraction digits,
     truncated to microseconds), or null."""
-    text = F.try_variant_get(fv, "$", "string")
-    value = F.when((_kind(fv) == "STRING") & text.rlike(ISO_LOCAL_DATE_TIME), text.try_cast("timestamp_ntz"))
-    return value, _absent_or_null(fv) | value.isNotNull()
+    value = F.when((f["k"] == "STRING") & f["t"].rlike(ISO_LOCAL_DATE_TIME), f["t"].try_cast("timestamp_ntz"))
+    return value, _absent_or_null(f) | value.isNotNull()
 
 
-def _local_date_time(fv: Column) -> tuple[Column, Column]:
+def _local_date_time(f: Column) -> tuple[Column, Column]:
     """(value, ok): an ISO string or an array
     ``[year, month, day, hour, minute, second(, nanos)]`` of integers."""
-    iso, iso_ok = _iso_local(fv)
-    parts = F.try_variant_get(fv, "$", "array<variant>")
-    ints = F.try_variant_get(fv, "$", "array<bigint>")
+    iso, _ = _iso_local(f)
+    fv = f["v"]
+    is_array = f["k"].startswith("ARRAY")
+    parts = F.when(is_array, F.try_variant_get(fv, "$", "array<variant>"))
+    ints = F.when(is_array, F.try_variant_get(fv, "$", "array<bigint>"))
     n = F.size(parts)
     array_ok = (
         parts.isNotNull()
         & ((n == 6) | (n == 7))
-        & F.forall(parts, lambda e: _kind(e).rlike(_INT_KINDS))
+        & F.forall(parts, lambda e: F.schema_of_variant(e).rlike(_INT_KINDS))
     )
     second = F.element_at(ints, 6)
     nanos = F.when(n == 7, F.element_at(ints, 7)).otherwise(F.lit(0))
@@ -121,7 +123,11 @@ def _local_date_time(fv: Column) -> tuple[Column, Column]:
         ),
     )
     value = F.coalesce(iso, from_array)
-    return value, _absent_or_null(fv) | value.isNotNull()
+    return value, _absent_or_null(f) | value.isNotNull()
+
+
+def _described_fields(df: DataFrame, obj: str, keys: list[str], prefix: str) -> DataFrame:
+    return df.withColumns({f"{prefix}{k}": _describe(F.col(obj)[k]) for k in keys})
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -144,11 +150,11 @@ def _is_one_object(value: Column, obj: Column) -> Column:
 
 
 def _line_item(e: Column) -> tuple[Column, Column]:
-    obj = _object(e)
-    item, item_ok = _string(obj["item"])
-    count, count_ok = _integer(obj["count"])
-    amount, amount_ok = _amount(obj["amount"])
-    ok = obj.isNotNull() & _only_keys(obj, LINE_ITEM_KEYS) & item_ok & count_ok & amount_ok
+    """(struct, ok) of one staged line item (a struct of described fields)."""
+    item, item_ok = _string(e["item"])
+    count, count_ok = _integer(e["count"])
+    amount, amount_ok = _amount(e["amount"])
+    ok = e["obj"].isNotNull() & _only_keys(e["obj"], LINE_ITEM_KEYS) & item_ok & count_ok & amount_ok
     return F.struct(item.alias("item"), count.alias("count"), amount.alias("amount")), ok
 
 
@@ -166,18 +172,32 @@ def decode_orders(log: DataFrame) -> DataFrame:
     with null fields; callers skip them.
     """
     staged = log.withColumn("_obj", _object(F.try_parse_json("value")))
+    staged = _described_fields(staged, "_obj", ORDER_KEYS, "_f_")
+    lines_f = F.col("_f_orderLineItems")
+    staged = staged.withColumn(
+        "_lines",
+        F.transform(
+            F.when(lines_f["k"].startswith("ARRAY"), F.try_variant_get(lines_f["v"], "$", "array<variant>")),
+            lambda e: F.struct(_object(e).alias("obj")),
+        ),
+    ).withColumn(
+        "_lines",
+        F.transform(
+            F.col("_lines"),
+            lambda e: F.struct(e["obj"].alias("obj"), *[_describe(e["obj"][k]).alias(k) for k in LINE_ITEM_KEYS]),
+        ),
+    )
+    f = {k: F.col(f"_f_{k}") for k in ORDER_KEYS}
     obj = F.col("_obj")
-    order_id, order_id_ok = _integer(obj["orderId"])
-    location, location_ok = _string(obj["locationId"])
-    amount, amount_ok = _amount(obj["finalAmount"])
-    order_type, _ = _string(obj["orderType"])
-    lines_v = obj["orderLineItems"]
-    lines_arr = F.try_variant_get(lines_v, "$", "array<variant>")
-    lines_ok = _absent_or_null(lines_v) | (
-        lines_arr.isNotNull() & F.forall(lines_arr, lambda e: _line_item(e)[1])
+    order_id, order_id_ok = _integer(f["orderId"])
+    location, location_ok = _string(f["locationId"])
+    amount, amount_ok = _amount(f["finalAmount"])
+    order_type, _ = _string(f["orderType"])
+    lines_ok = _absent_or_null(f["orderLineItems"]) | (
+        F.col("_lines").isNotNull() & F.forall("_lines", lambda e: _line_item(e)[1])
     )
-    lines = F.transform(lines_arr, lambda e: _line_item(e)[0])
-    ordered_at, ordered_at_ok = _iso_local(obj["orderedDateTime"])
+    lines = F.transform("_lines", lambda e: _line_item(e)[0])
+    ordered_at, ordered_at_ok = _iso_local(f["orderedDateTime"])
 
     reason = _first_failure(
         [
@@ -185,7 +205,7 @@ def decode_orders(log: DataFrame) -> DataFrame:
             (_only_keys(obj, ORDER_KEYS), "unknown field"),
             (order_id_ok, "invalid orderId"),
             (location_ok, "invalid locationId"),
-            (~_absent_or_null(obj["finalAmount"]), "null finalAmount"),
+            (~_absent_or_null(f["finalAmount"]), "null finalAmount"),
             (amount_ok, "invalid finalAmount"),
             (order_type.isin("GENERAL", "RESTAURANT"), "unknown orderType"),
             (lines_ok, "invalid orderLineItems"),
@@ -212,10 +232,10 @@ def decode_greetings(log: DataFrame) -> DataFrame:
     """Strictly decode greeting values: one JSON object with keys among
     ``message`` (string or null) and ``timeStamp`` (null, ISO local
     date-time text, or a date-time array)."""
-    staged = log.withColumn("_obj", _object(F.try_parse_json("value")))
+    staged = _described_fields(log.withColumn("_obj", _object(F.try_parse_json("value"))), "_obj", GREETING_KEYS, "_f_")
     obj = F.col("_obj")
-    message, message_ok = _string(obj["message"])
-    time_stamp, time_ok = _local_date_time(obj["timeStamp"])
+    message, message_ok = _string(F.col("_f_message"))
+    time_stamp, time_ok = _local_date_time(F.col("_f_timeStamp"))
     reason = _first_failure(
         [
             (_is_one_object(F.col("value"), obj), "not a JSON object"),
@@ -241,19 +261,21 @@ def decode_stores(log: DataFrame) -> DataFrame:
     ``address`` (an object with address lines, city, state and zip) and
     ``contactNum``, all strings or null. Output fields use the store column
     names of :data:`keyflow.schemas.STORE_FIELDS`."""
-    staged = log.withColumn("_obj", _object(F.try_parse_json("value")))
+    staged = _described_fields(log.withColumn("_obj", _object(F.try_parse_json("value"))), "_obj", STORE_KEYS, "_f_")
+    staged = staged.withColumn("_addr", _object(F.col("_f_address")["v"]))
+    staged = _described_fields(staged, "_addr", ADDRESS_KEYS, "_a_")
     obj = F.col("_obj")
-    addr_v = obj["address"]
-    addr = _object(addr_v)
+    addr_f = F.col("_f_address")
+    addr = F.col("_addr")
     fields = {}
     oks = []
     for name, src in zip(["address_line1", "address_line2", "city", "state", "zip"], ADDRESS_KEYS):
-        v, ok = _string(addr[src])
+        v, ok = _string(F.col(f"_a_{src}"))
         fields[name] = v
         oks.append(ok)
-    contact, contact_ok = _string(obj["contactNum"])
-    _, location_ok = _string(obj["locationId"])
-    address_ok = _absent_or_null(addr_v) | (addr.isNotNull() & _only_keys(addr, ADDRESS_KEYS))
+    contact, contact_ok = _string(F.col("_f_contactNum"))
+    _, location_ok = _string(F.col("_f_locationId"))
+    address_ok = _absent_or_null(addr_f) | (addr.isNotNull() & _only_keys(addr, ADDRESS_KEYS))
     all_fields_ok = location_ok & contact_ok
     for ok in oks:
         all_fields_ok = all_fields_ok & ok

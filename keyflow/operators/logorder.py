@@ -26,15 +26,19 @@ ROWS_PER_BLOCK = 1_000_000
 LOG = ["topic", "partition"]
 
 
-def with_offset_blocks(df: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, log_cols=LOG, order_col="offset") -> DataFrame:
+def with_offset_blocks(
+    df: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, log_cols=LOG, order_col="offset", layout: DataFrame | None = None
+) -> DataFrame:
     """Add ``_blk``, a block number that never decreases with the offset
     within a log partition, with about ``rows_per_block`` rows per block.
 
     Blocks cut each partition's offset range evenly; the per-partition
-    range table has one row per log partition, so it is broadcast.
+    range table has one row per log partition, so it is broadcast. The
+    ranges are taken from ``layout`` when given: the raw log's offsets, read
+    with only the id columns, so an expensive ``df`` is not computed twice.
     """
     stats = (
-        df.groupBy(*log_cols)
+        (layout if layout is not None else df).groupBy(*log_cols)
         .agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"), F.count(F.lit(1)).alias("_n"))
         .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_block))))
     )
@@ -52,17 +56,19 @@ def running_in_log_order(
     rows_per_block: int = ROWS_PER_BLOCK,
     log_cols=LOG,
     order_col: str = "offset",
+    layout: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the running ``max`` or ``sum`` of ``value_col`` over the
     rows of the same ``scope`` at or before each row in log order.
 
     ``scope`` defaults to the log partition; a finer scope (such as the
     record key) must not span log partitions. Offsets must be unique within
-    a log partition (collapse copies first).
+    a log partition (collapse copies first). ``layout`` is passed to
+    :func:`with_offset_blocks`.
     """
     scope = list(scope or log_cols)
     agg = {"max": F.max, "sum": F.sum}[how]
-    blocked = with_offset_blocks(df, rows_per_block, log_cols, order_col)
+    blocked = with_offset_blocks(df, rows_per_block, log_cols, order_col, layout)
     by_block = list(dict.fromkeys([*log_cols, *scope, "_blk"]))
     block_totals = blocked.groupBy(*by_block).agg(agg(value_col).alias("_b"))
     before = Window.partitionBy(*scope).orderBy(*[c for c in by_block if c not in scope]).rowsBetween(

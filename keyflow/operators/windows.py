@@ -19,10 +19,12 @@ from keyflow.functions.timefn import instant_to_local
 from keyflow.operators.logorder import ROWS_PER_BLOCK, running_in_log_order
 
 
-def with_stream_time(df: DataFrame, time_ms: str = "t_ms", out: str = "stream_ms", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def with_stream_time(
+    df: DataFrame, time_ms: str = "t_ms", out: str = "stream_ms", rows_per_block: int = ROWS_PER_BLOCK, layout: DataFrame | None = None
+) -> DataFrame:
     """Add the stream time (ms) at each record: running max of ``time_ms``
     in offset order within its log partition."""
-    return running_in_log_order(df, time_ms, out, "max", rows_per_block=rows_per_block)
+    return running_in_log_order(df, time_ms, out, "max", rows_per_block=rows_per_block, layout=layout)
 
 
 def tumbling(df: DataFrame, size_ms: int, time_ms: str = "t_ms") -> DataFrame:

@@ -217,24 +217,35 @@ def run_store_totals(spark: SparkSession, tables_dir: str, out_dir: str) -> None
 # Windows
 
 
-def windowed_pairs(orders: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def windowed_pairs(orders: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, layout: DataFrame | None = None) -> DataFrame:
     """(order, window) pairs with stream time: accepted orders with event
-    time, the stream time of their log partition and their 15 s window."""
+    time, the stream time of their log partition and their 15 s window.
+    ``layout`` (the raw log) sizes the offset blocks of the scan."""
     o = with_event_time(orders)
-    o = W.with_stream_time(o, time_ms="event_ms", out="stream_ms", rows_per_block=rows_per_block)
+    o = W.with_stream_time(o, time_ms="event_ms", out="stream_ms", rows_per_block=rows_per_block, layout=layout)
     return W.tumbling(o, WINDOW_MS, time_ms="event_ms")
 
 
+def window_groups(pairs: DataFrame) -> DataFrame:
+    """One aggregate pass over all pairs: per order type, location and
+    window, the kept count, revenue and last kept event time, and the
+    greatest stream time reached by any of its orders (late or not, null
+    location included), from which the input's greatest event time follows."""
+    kept = (F.col("window_end_ms") > F.col("stream_ms")) & F.col("location_id").isNotNull()
+    routed = split_branches(pairs, type_branches()).withColumn("_kept", kept)
+    return routed.groupBy("order_type", "location_id", "window_start_ms", "window_end_ms").agg(
+        F.count_if("_kept").alias("order_count"),
+        F.sum(F.when(F.col("_kept"), F.col("final_amount"))).cast("decimal(28,2)").alias("revenue"),
+        F.max(F.when(F.col("_kept"), F.col("event_time"))).alias("last_event_time"),
+        F.max("stream_ms").alias("_stream_max"),
+    )
+
+
 def window_totals(pairs: DataFrame) -> DataFrame:
     """Kept pairs routed by type (GENERAL first), aggregated per type, store
     and window, with the window's last kept event time."""
-    kept = W.drop_late(pairs).where(F.col("location_id").isNotNull())
-    routed = split_branches(kept, type_branches())
-    return routed.groupBy("order_type", "location_id", "window_start_ms", "window_end_ms").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("final_amount").cast("decimal(28,2)").alias("revenue"),
-        F.max("event_time").alias("last_event_time"),
-    )
+    g = window_groups(pairs)
+    return g.where((F.col("order_count") > 0) & F.col("location_id").isNotNull()).drop("_stream_max")
 
 
 def with_store_at_last_order(spark: SparkSession, tables_dir: str, totals: DataFrame) -> DataFrame:
@@ -247,8 +258,9 @@ def with_store_at_last_order(spark: SparkSession, tables_dir: str, totals: DataF
 def orders_window_revenue(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Running order count and revenue per order type, store and 15 s window
     (open windows included), with the store as of the window's last order."""
-    orders, _ = observe_counts(accepted_orders(spark, tables_dir), "orders_in_flight", "order_type", ORDER_TYPES)
-    totals = window_totals(windowed_pairs(orders, rows_per_block))
+    raw = log(spark, tables_dir, ORDER_LOG)
+    orders, _ = observe_counts(typed(decoded(raw)), "orders_in_flight", "order_type", ORDER_TYPES)
+    totals = window_totals(windowed_pairs(orders, rows_per_block, layout=raw))
     return with_store_at_last_order(spark, tables_dir, totals).select(
         "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", *STORE_FIELDS
     )
@@ -256,10 +268,14 @@ def orders_window_revenue(spark: SparkSession, tables_dir: str, rows_per_block:
 
 def orders_window_count(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Final order count per order type, store and closed 15 s window."""
-    orders = accepted_orders(spark, tables_dir)
-    pairs = windowed_pairs(orders, rows_per_block)
-    totals = window_totals(pairs)
-    closed = totals.where(W.closed_before(F.col("window_end_ms"), with_event_time(orders), "event_ms"))
+    raw = log(spark, tables_dir, ORDER_LOG)
+    groups = window_groups(windowed_pairs(typed(decoded(raw)), rows_per_block, layout=raw))
+    # The greatest event time of the input is the greatest stream time; it is
+    # read from the same aggregate, so the scalar subquery reuses its shuffle.
+    closed = groups.where(
+        (F.col("order_count") > 0) & F.col("location_id").isNotNull()
+        & W.closed_before(F.col("window_end_ms"), groups, "_stream_max")
+    ).drop("_stream_max")
     return with_store_at_last_order(spark, tables_dir, closed).select(
         "order_type", "location_id", "window_start", "window_end", "order_count", *STORE_FIELDS
     )
@@ -273,7 +289,8 @@ def run_orders_window_revenue(spark: SparkSession, tables_dir: str, out_dir: str
 def orders_late_report(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Orders the no-grace rule leaves out of their window, with the stream
     time that made them late."""
-    late = W.only_late(windowed_pairs(accepted_orders(spark, tables_dir), rows_per_block))
+    raw = log(spark, tables_dir, ORDER_LOG)
+    late = W.only_late(windowed_pairs(typed(decoded(raw)), rows_per_block, layout=raw))
     return late.select(
         "partition", "offset", "location_id", "order_type", "event_time",
         F.timestamp_millis("window_start_ms").alias("window_start"),

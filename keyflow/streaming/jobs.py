@@ -29,7 +29,7 @@ from keyflow.plans.common import ALPHABET_LOG, GREETING_LOG, ORDER_LOG, STORE_LO
 from keyflow.plans.stores import latest_from_updates, store_intervals, updates_from_log
 from keyflow.schemas import STORE_FIELDS
 from keyflow.session import table_path
-from keyflow.streaming.runner import StreamJob
+from keyflow.streaming.runner import StreamJob, job_folder
 
 
 def _src(df: DataFrame, tag: str) -> DataFrame:
@@ -319,3 +319,134 @@ def greetings_stream(spark: SparkSession, tables_dir: str, budget: int | None =
 
     job = _run(spark, "greetings", tables_dir, {"g": GREETING_LOG}, process, state_dir, max_files_per_trigger)
     return job.emitted()
+
+
+# ---------------------------------------------------------------------------
+# Word windows
+
+
+def _word_windows_stream(spark, tables_dir, name, assign, state_dir, max_files):
+    from keyflow.plans.words import LOCAL_ZONE
+
+    def process(spark, rows, state, batch_id):
+        r = rows.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn(
+            "t_ms", F.unix_millis(truncate_to_millis("ts"))
+        )
+        timed, stream = _window_batch(r, state.get("stream"), "t_ms")
+        keys = ["key", "window_start_ms", "window_end_ms"]
+        counts = W.drop_late(assign(timed)).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+        prev, done = state.get("windows"), state.get("done")
+        if prev is not None:
+            counts = prev.unionByName(counts).groupBy(*keys).agg(F.sum("count").alias("count"))
+        if done is not None:
+            counts = counts.join(done, keys, "left_anti")
+        max_ms = stream.agg(F.max("stream_ms")).scalar()
+        closed = counts.where(F.col("window_end_ms") <= max_ms)
+        emit = W.with_window_bounds(closed, LOCAL_ZONE).select(
+            "key", "window_start", "window_end", "window_start_local", "window_end_local", "count"
+        )
+        new_done = closed.select(*keys) if done is None else done.unionByName(closed.select(*keys))
+        return {"windows": counts.where(F.col("window_end_ms") > max_ms), "stream": stream, "done": new_done, "emit_rows": emit}
+
+    job = _run(spark, name, tables_dir, {"w": WORD_LOG}, process, state_dir, max_files)
+    return job.emitted()
+
+
+def word_window_tumbling_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Final 5 s tumbling word counts, each closed window emitted once."""
+    from keyflow.plans.words import WINDOW_MS
+
+    return _word_windows_stream(spark, tables_dir, "word_window_tumbling", lambda d: W.tumbling(d, WINDOW_MS), state_dir, max_files_per_trigger)
+
+
+def word_window_hopping_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Final 5 s by 3 s hopping word counts, each closed window emitted once."""
+    from keyflow.plans.words import HOP_MS, WINDOW_MS
+
+    return _word_windows_stream(
+        spark, tables_dir, "word_window_hopping", lambda d: W.hopping(d, WINDOW_MS, HOP_MS), state_dir, max_files_per_trigger
+    )
+
+
+# ---------------------------------------------------------------------------
+# Built-in event-time state: watermarks
+
+
+def orders_window_count_watermark(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                                  delay: str = "0 seconds", max_files_per_trigger=None) -> DataFrame:
+    """Windowed order counts on Spark's own event-time watermark.
+
+    Unlike the exact rule, the watermark is one per query and advances only
+    between micro-batches, so it may accept records the per-partition rule
+    drops. Windows are emitted in append mode once the watermark passes
+    their end, joined with the latest store snapshot.
+    """
+    from keyflow.plans.stores import store_snapshot_table
+    from keyflow.sources.logs import read_log_stream
+
+    folder = job_folder(spark, "orders_window_count_watermark", [table_path(tables_dir, ORDER_LOG)], state_dir)
+    raw = read_log_stream(spark, table_path(tables_dir, ORDER_LOG), max_files_per_trigger=max_files_per_trigger)
+    typed_ = O.with_event_time(O.typed(decode_orders(raw))).where(F.col("location_id").isNotNull())
+    counts = (
+        typed_.withWatermark("event_time", delay)
+        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .groupBy("order_type", "location_id", F.window("event_time", "15 seconds").alias("w"))
+        .agg(F.count(F.lit(1)).alias("order_count"))
+        .select("order_type", "location_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_count")
+    )
+    out = f"{folder}/emitted"
+
+    def write(batch, batch_id):
+        stores_ = store_snapshot_table(spark, tables_dir)
+        j = batch.join(stores_, F.col("location_id") == F.col("_skey")).drop("_skey")
+        j.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    q = (counts.writeStream.outputMode("append").foreachBatch(write)
+         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    from keyflow.sources.files import fs_path
+
+    fs, p = fs_path(spark, out)
+    if not fs.exists(p):
+        return spark.createDataFrame([], "order_type string, location_id string, window_start timestamp, window_end timestamp, order_count bigint")
+    return spark.read.parquet(out).drop("batch")
+
+
+def alphabet_window_outer_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                                 delay: str = "1 hour", max_files_per_trigger=None) -> DataFrame:
+    """Outer 5 s window join of the word and alphabet streams on Spark's
+    stream-stream join. Matched pairs are emitted as found; an unmatched
+    record once the watermark (greatest time seen minus ``delay``) has
+    passed its window. Records later than ``delay`` are dropped by the
+    engine, so ``delay`` must cover the streams' disorder."""
+    from keyflow.plans.alphabet import JOIN_COLUMNS, JOIN_WINDOW_MS
+    from keyflow.sources.logs import read_log_stream
+
+    wpath, apath = table_path(tables_dir, WORD_LOG), table_path(tables_dir, ALPHABET_LOG)
+    folder = job_folder(spark, "alphabet_window_outer", [wpath, apath], state_dir)
+    left = (
+        read_log_stream(spark, wpath, max_files_per_trigger=max_files_per_trigger)
+        .where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        .select(F.col("key").alias("_lkey"), F.col("partition").alias("left_partition"), F.col("offset").alias("left_offset"),
+                F.col("value").alias("word"), truncate_to_millis("ts").alias("_lts"))
+        .withWatermark("_lts", delay)
+        .dropDuplicatesWithinWatermark(["left_partition", "left_offset"])
+    )
+    right = (
+        read_log_stream(spark, apath, max_files_per_trigger=max_files_per_trigger)
+        .where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        .select(F.col("key").alias("_rkey"), F.col("partition").alias("right_partition"), F.col("offset").alias("right_offset"),
+                F.col("value").alias("description"), truncate_to_millis("ts").alias("_rts"))
+        .withWatermark("_rts", delay)
+    )
+    within = F.expr(f"INTERVAL {JOIN_WINDOW_MS // 1000} SECONDS")
+    cond = (F.col("_lkey") == F.col("_rkey")) & (F.col("_rts") >= F.col("_lts") - within) & (F.col("_rts") <= F.col("_lts") + within)
+    joined = left.join(right, cond, "full_outer").select(
+        F.coalesce("_lkey", "_rkey").alias("key"), "left_partition", "left_offset", "right_partition", "right_offset",
+        "word", "description", F.greatest("_lts", "_rts").alias("ts"),
+    )
+    out = f"{folder}/emitted"
+    q = (joined.writeStream.outputMode("append").format("parquet").option("path", out)
+         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(joined.schema).parquet(out).select(*JOIN_COLUMNS)
