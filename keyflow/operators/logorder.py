@@ -70,15 +70,19 @@ def running_in_log_order(
     agg = {"max": F.max, "sum": F.sum}[how]
     blocked = with_offset_blocks(df, rows_per_block, log_cols, order_col, layout)
     by_block = list(dict.fromkeys([*log_cols, *scope, "_blk"]))
-    block_totals = blocked.groupBy(*by_block).agg(agg(value_col).alias("_b"))
+    # One shuffle by block: the running value inside the block and the
+    # block's total come from the same window partitioning, and everything
+    # below forks after that exchange, so ``df`` is computed once.
+    inside = Window.partitionBy(*by_block).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*by_block)
+    scanned = blocked.withColumn("_run", agg(value_col).over(inside)).withColumn("_b", agg(value_col).over(whole))
+    block_totals = scanned.groupBy(*by_block).agg(F.max("_b").alias("_b"))
     before = Window.partitionBy(*scope).orderBy(*[c for c in by_block if c not in scope]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     prior = block_totals.withColumn("_prior", agg("_b").over(before)).drop("_b")
-    inside = Window.partitionBy(*by_block).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = agg(value_col).over(inside)
     if how == "max":
-        combined = F.greatest(running, F.col("_prior"))
+        combined = F.greatest(F.col("_run"), F.col("_prior"))
     else:
-        combined = running + F.coalesce(F.col("_prior"), F.lit(0))
-    return blocked.join(prior, by_block).withColumn(out_col, combined).drop("_blk", "_prior")
+        combined = F.col("_run") + F.coalesce(F.col("_prior"), F.lit(0))
+    return scanned.join(prior, by_block).withColumn(out_col, combined).drop("_blk", "_prior", "_run", "_b")

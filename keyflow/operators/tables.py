@@ -62,10 +62,3 @@ def validity_intervals(
         .withColumn("is_delete", F.col(value).isNull())
     )
     return out
-
-
-def running_updates(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Row number of each record within its key in log order (1-based).
-    For small per-key changelogs; large logs use
-    :func:`keyflow.operators.logorder.running_in_log_order`."""
-    return df.withColumn("_n", F.row_number().over(Window.partitionBy(key).orderBy(*order)))

@@ -66,6 +66,20 @@ def with_event_time(orders: DataFrame) -> DataFrame:
     return orders.withColumn("event_time", inst).withColumn("event_ms", F.unix_millis(inst))
 
 
+def decoded_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Accepted orders written once to the shared checkpoint folder.
+
+    The windowed jobs read the orders in two branches (block totals and the
+    running scan), which Catalyst prunes differently, so without a cut the
+    costly decode would run twice. ``checkpoint`` writes to
+    ``spark.checkpoint.dir`` (reliable storage) and survives lost executors.
+    """
+    from keyflow.session import state_root
+
+    state_root(spark)
+    return typed(decoded(raw)).checkpoint(eager=True)
+
+
 def accepted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed(decoded(log(spark, tables_dir, ORDER_LOG)))
 
@@ -259,7 +273,7 @@ def orders_window_revenue(spark: SparkSession, tables_dir: str, rows_per_block:
     """Running order count and revenue per order type, store and 15 s window
     (open windows included), with the store as of the window's last order."""
     raw = log(spark, tables_dir, ORDER_LOG)
-    orders, _ = observe_counts(typed(decoded(raw)), "orders_in_flight", "order_type", ORDER_TYPES)
+    orders, _ = observe_counts(decoded_once(spark, raw), "orders_in_flight", "order_type", ORDER_TYPES)
     totals = window_totals(windowed_pairs(orders, rows_per_block, layout=raw))
     return with_store_at_last_order(spark, tables_dir, totals).select(
         "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", *STORE_FIELDS
@@ -269,7 +283,7 @@ def orders_window_revenue(spark: SparkSession, tables_dir: str, rows_per_block:
 def orders_window_count(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Final order count per order type, store and closed 15 s window."""
     raw = log(spark, tables_dir, ORDER_LOG)
-    groups = window_groups(windowed_pairs(typed(decoded(raw)), rows_per_block, layout=raw))
+    groups = window_groups(windowed_pairs(decoded_once(spark, raw), rows_per_block, layout=raw))
     # The greatest event time of the input is the greatest stream time; it is
     # read from the same aggregate, so the scalar subquery reuses its shuffle.
     closed = groups.where(
@@ -290,7 +304,7 @@ def orders_late_report(spark: SparkSession, tables_dir: str, rows_per_block: int
     """Orders the no-grace rule leaves out of their window, with the stream
     time that made them late."""
     raw = log(spark, tables_dir, ORDER_LOG)
-    late = W.only_late(windowed_pairs(typed(decoded(raw)), rows_per_block, layout=raw))
+    late = W.only_late(windowed_pairs(decoded_once(spark, raw), rows_per_block, layout=raw))
     return late.select(
         "partition", "offset", "location_id", "order_type", "event_time",
         F.timestamp_millis("window_start_ms").alias("window_start"),
