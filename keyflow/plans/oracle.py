@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the result of the queries that
+"""SQL statements (DuckDB dialect) of the results of the queries that
 plain SQL can express, over the raw tables registered as views under their
 names. Tests compare the Spark jobs against it. Export copies are collapsed
 with ``DISTINCT ON`` the record id."""
@@ -75,7 +75,7 @@ GROUP BY key, ws
 HAVING ws + 5000 <= (SELECT max(epoch_us(ts) // 1000) FROM word_log WHERE key IS NOT NULL AND value IS NOT NULL)
 """
 
-#: Query name -> reference SQL.
+#: Query name -> SQL statement of its result.
 ORACLE_SQL = {
     "word_count_by_key": WORD_COUNT_BY_KEY,
     "word_count_by_value": WORD_COUNT_BY_VALUE,

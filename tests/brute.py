@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-import pyref
+import strict_json
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 IST = dt.timezone(dt.timedelta(hours=5, minutes=30))
@@ -46,7 +46,7 @@ def orders(tables):
     for r in distinct(rows(tables, "order_log")):
         if r["value"] is None:
             continue
-        d = pyref.try_decode(pyref.decode_order, r["value"])
+        d = strict_json.try_decode(strict_json.decode_order, r["value"])
         if d is None:
             continue
         d.update(r)
@@ -81,7 +81,7 @@ def store_records(tables):
         if r["value"] is None:
             r["store"] = None
         else:
-            s = pyref.try_decode(pyref.decode_store, r["value"])
+            s = strict_json.try_decode(strict_json.decode_store, r["value"])
             if s is None:
                 continue
             r["store"] = s

@@ -17,6 +17,7 @@ from keyflow.operators.tables import latest_by_key, table_filter, validity_inter
 T0 = 1670210700000  # 2022-12-05T08:55:00+05:30, a multiple of 3, 5 and 15 s
 ENV = "key string, value string, topic string, partition int, offset bigint, ts timestamp"
 
+# Example orders made up for the test, in the producer's canonical form.
 GOLDEN = [
     '{"orderId":12345,"locationId":"store_1234","finalAmount":27.00,"orderType":"GENERAL","orderLineItems":[{"item":"Bananas","count":2,"amount":2.00},{"item":"Iphone Charger","count":1,"amount":25.00}],"orderedDateTime":"2022-12-05T08:55:27"}',
     '{"orderId":12345,"locationId":"store_1234","finalAmount":15.00,"orderType":"RESTAURANT","orderLineItems":[{"item":"Pizza","count":2,"amount":12.00},{"item":"Coffee","count":1,"amount":3.00}],"orderedDateTime":"2022-12-05T08:55:27"}',

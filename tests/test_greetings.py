@@ -1,7 +1,7 @@
 import json
 
 import brute
-import pyref
+import strict_json
 import pytest
 from util import collect, same_bag
 
@@ -13,7 +13,7 @@ def decoded(tables):
     for r in brute.distinct(brute.rows(tables, "greeting_log")):
         if r["value"] is None:
             continue
-        d = pyref.try_decode(pyref.decode_greeting, r["value"])
+        d = strict_json.try_decode(strict_json.decode_greeting, r["value"])
         if d is None:
             bad.append(r)
         else:

@@ -1,4 +1,4 @@
-"""The jobs against their reference SQL, run by DuckDB on the same tables."""
+"""The jobs against SQL statements of their results, run by DuckDB on the same tables."""
 
 import datetime as dt
 import os
@@ -32,7 +32,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_sql_statement(spark, tables, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["word_log", "alphabet_log", "order_log"]:
