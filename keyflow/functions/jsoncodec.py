@@ -5,7 +5,8 @@ token's type (string, integer, decimal, object, array, null). That lets the
 decoders be as strict as a typed object mapper: a value is accepted only if
 it is one JSON object, has no unknown fields, and every field has an allowed
 type and form. Everything runs as built-in expressions inside whole-stage
-code generation; no Python touches a row.
+the JVM; no Python touches a row. A decoder binds the parsed value, each field
+and each list item to a lambda variable, so each of them is read once.
 
 Each ``decode_*`` function returns the input rows with the decoded fields and
 a ``reason`` column: null when the value is accepted, otherwise a short label
@@ -14,6 +15,8 @@ for the first check that failed. ``accepted``/``rejected`` split on it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +35,7 @@ ISO_LOCAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 INTEGER_TEXT = r"^[+-]?\d+$"
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-_INT_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
-_NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+_INT_KIND = "BIGINT"
 
 
 # ---------------------------------------------------------------------------
@@ -57,7 +59,7 @@ def _describe(fv: Column) -> Column:
 
 
 def _absent_or_null(f: Column) -> Column:
-    return f["v"].isNull() | (f["k"] == "VOID")
+    return f["v"].isNull() | F.is_variant_null(f["v"])
 
 
 def _string(f: Column) -> tuple[Column, Column]:
@@ -68,7 +70,7 @@ def _string(f: Column) -> tuple[Column, Column]:
 def _integer(f: Column) -> tuple[Column, Column]:
     """(value, ok): a JSON integer or integer string within int range, or null."""
     value = (
-        F.when(f["k"].rlike(_INT_KINDS), F.try_variant_get(f["v"], "$", "int"))
+        F.when((f["k"] == _INT_KIND), F.try_variant_get(f["v"], "$", "int"))
         .when((f["k"] == "STRING") & f["t"].rlike(INTEGER_TEXT), f["t"].try_cast("int"))
     )
     return value, _absent_or_null(f) | value.isNotNull()
@@ -78,7 +80,7 @@ def _amount(f: Column) -> tuple[Column, Column]:
     """(value, ok): a JSON number or numeric string, rounded half up to two
     decimals, or null."""
     value = (
-        F.when(f["k"].rlike(_NUMBER_KINDS), F.try_variant_get(f["v"], "$", "decimal(18,2)"))
+        F.when(f["k"].isin(_INT_KIND, "DOUBLE") | f["k"].startswith("DECIMAL"), F.try_variant_get(f["v"], "$", "decimal(18,2)"))
         .when((f["k"] == "STRING") & f["t"].rlike(NUMBER_TEXT), f["t"].try_cast(AMOUNT))
     )
     return value, _absent_or_null(f) | value.isNotNull()
@@ -103,7 +105,7 @@ def _local_date_time(f: Column) -> tuple[Column, Column]:
     array_ok = (
         parts.isNotNull()
         & ((n == 6) | (n == 7))
-        & F.forall(parts, lambda e: F.schema_of_variant(e).rlike(_INT_KINDS))
+        & F.forall(parts, lambda e: F.schema_of_variant(e) == _INT_KIND)
     )
     second = F.element_at(ints, 6)
     nanos = F.when(n == 7, F.element_at(ints, 7)).otherwise(F.lit(0))
@@ -126,8 +128,16 @@ def _local_date_time(f: Column) -> tuple[Column, Column]:
     return value, _absent_or_null(f) | value.isNotNull()
 
 
-def _described_fields(df: DataFrame, obj: str, keys: list[str], prefix: str) -> DataFrame:
-    return df.withColumns({f"{prefix}{k}": _describe(F.col(obj)[k]) for k in keys})
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _fields(obj: Column, keys: list[str]) -> Column:
+    """The described fields. Of lists and objects only the value is kept: their
+    type would have to be gathered from all that is in them."""
+    nested = {"orderLineItems", "address"}
+    return F.struct(*[(F.struct(obj[k].alias("v")) if k in nested else _describe(obj[k])).alias(k) for k in keys])
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -139,23 +149,59 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return out.otherwise(F.lit(None).cast("string"))
 
 
-def _is_one_object(value: Column, obj: Column) -> Column:
-    # try_parse_json ignores text after the first JSON value; one object
-    # means nothing but white space follows its closing brace.
-    return obj.isNotNull() & value.rlike(r"\}\s*$")
+def _parsed(value: Column) -> Column:
+    """The value as VARIANT; null unless the whole text is one JSON value.
+
+    The parser ignores what follows the first value. The text is therefore
+    parsed as the first of two list items, the other being the text's own hash:
+    a text that closes the list early cannot name its own hash.
+    """
+    mark = F.xxhash64(value)
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def first(v: Column) -> Column:
+        two = (F.try_variant_get(v, "$[1]", "bigint") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(two, F.try_variant_get(v, "$[0]", "variant"))
+
+    return _let(both, first)
+
+
+def _decoded(log: DataFrame, keys: list[str], body: Callable[[Column, Column], list[Column]]) -> DataFrame:
+    """Add the columns that ``body`` makes of the object and its fields.
+
+    They come out of a generator, so that a filter on them never makes Spark
+    decode a value again.
+    """
+
+    def row(obj: Column) -> Column:
+        return _let(_fields(obj, keys), lambda f: F.struct(*body(obj, f)))
+
+    objects = F.array(_object(_parsed(F.col("value"))))
+    return log.select("*", F.inline(F.transform(objects, row)))
+
+
+def _reason(checks: list[tuple[Column, str]]) -> Column:
+    return F.when(F.col("value").isNotNull(), _first_failure(checks)).alias("reason")
 
 
 # ---------------------------------------------------------------------------
 # Orders
 
 
-def _line_item(e: Column) -> tuple[Column, Column]:
-    """(struct, ok) of one staged line item (a struct of described fields)."""
-    item, item_ok = _string(e["item"])
-    count, count_ok = _integer(e["count"])
-    amount, amount_ok = _amount(e["amount"])
-    ok = e["obj"].isNotNull() & _only_keys(e["obj"], LINE_ITEM_KEYS) & item_ok & count_ok & amount_ok
-    return F.struct(item.alias("item"), count.alias("count"), amount.alias("amount")), ok
+def _line_item(e: Column) -> Column:
+    """``(item, ok)`` of one list item."""
+
+    def read(obj: Column) -> Column:
+        def typed(f: Column) -> Column:
+            item, item_ok = _string(f["item"])
+            count, count_ok = _integer(f["count"])
+            amount, amount_ok = _amount(f["amount"])
+            ok = obj.isNotNull() & _only_keys(obj, LINE_ITEM_KEYS) & item_ok & count_ok & amount_ok
+            return F.struct(F.struct(item.alias("item"), count.alias("count"), amount.alias("amount")).alias("item"), ok.alias("ok"))
+
+        return _let(_fields(obj, LINE_ITEM_KEYS), typed)
+
+    return _let(_object(e), read)
 
 
 def decode_orders(log: DataFrame) -> DataFrame:
@@ -171,57 +217,45 @@ def decode_orders(log: DataFrame) -> DataFrame:
     Rows with a null value (deletes) are not decoded and get reason null
     with null fields; callers skip them.
     """
-    staged = log.withColumn("_obj", _object(F.try_parse_json("value")))
-    staged = _described_fields(staged, "_obj", ORDER_KEYS, "_f_")
-    lines_f = F.col("_f_orderLineItems")
-    staged = staged.withColumn(
-        "_lines",
-        F.transform(
-            F.when(lines_f["k"].startswith("ARRAY"), F.try_variant_get(lines_f["v"], "$", "array<variant>")),
-            lambda e: F.struct(_object(e).alias("obj")),
-        ),
-    ).withColumn(
-        "_lines",
-        F.transform(
-            F.col("_lines"),
-            lambda e: F.struct(e["obj"].alias("obj"), *[_describe(e["obj"][k]).alias(k) for k in LINE_ITEM_KEYS]),
-        ),
-    )
-    f = {k: F.col(f"_f_{k}") for k in ORDER_KEYS}
-    obj = F.col("_obj")
-    order_id, order_id_ok = _integer(f["orderId"])
-    location, location_ok = _string(f["locationId"])
-    amount, amount_ok = _amount(f["finalAmount"])
-    order_type, _ = _string(f["orderType"])
-    lines_ok = _absent_or_null(f["orderLineItems"]) | (
-        F.col("_lines").isNotNull() & F.forall("_lines", lambda e: _line_item(e)[1])
-    )
-    lines = F.transform("_lines", lambda e: _line_item(e)[0])
-    ordered_at, ordered_at_ok = _iso_local(f["orderedDateTime"])
-
-    reason = _first_failure(
-        [
-            (_is_one_object(F.col("value"), obj), "not a JSON object"),
-            (_only_keys(obj, ORDER_KEYS), "unknown field"),
-            (order_id_ok, "invalid orderId"),
-            (location_ok, "invalid locationId"),
-            (~_absent_or_null(f["finalAmount"]), "null finalAmount"),
-            (amount_ok, "invalid finalAmount"),
-            (order_type.isin("GENERAL", "RESTAURANT"), "unknown orderType"),
-            (lines_ok, "invalid orderLineItems"),
-            (ordered_at_ok, "invalid orderedDateTime"),
+
+    def fields(obj: Column, f: Column) -> list[Column]:
+        order_id, order_id_ok = _integer(f["orderId"])
+        location, location_ok = _string(f["locationId"])
+        amount, amount_ok = _amount(f["finalAmount"])
+        order_type, _ = _string(f["orderType"])
+        ordered_at, ordered_at_ok = _iso_local(f["orderedDateTime"])
+        lines = f["orderLineItems"]
+        items = F.transform(F.try_variant_get(lines["v"], "$", "array<variant>"), _line_item)
+
+        def with_items(items: Column) -> Column:
+            lines_ok = _absent_or_null(lines) | (items.isNotNull() & F.forall(items, lambda x: x["ok"]))
+            reason = _reason(
+                [
+                    (obj.isNotNull(), "not a JSON object"),
+                    (_only_keys(obj, ORDER_KEYS), "unknown field"),
+                    (order_id_ok, "invalid orderId"),
+                    (location_ok, "invalid locationId"),
+                    (~_absent_or_null(f["finalAmount"]), "null finalAmount"),
+                    (amount_ok, "invalid finalAmount"),
+                    (order_type.isin("GENERAL", "RESTAURANT"), "unknown orderType"),
+                    (lines_ok, "invalid orderLineItems"),
+                    (ordered_at_ok, "invalid orderedDateTime"),
+                ]
+            )
+            return F.struct(reason, F.transform(items, lambda x: x["item"]).alias("line_items"))
+
+        return [
+            _let(items, with_items).alias("checked"),
+            order_id.alias("order_id"),
+            location.alias("location_id"),
+            amount.alias("final_amount"),
+            order_type.alias("order_type"),
+            ordered_at.alias("ordered_at"),
         ]
-    )
-    return staged.select(
-        *[c for c in log.columns],
-        F.when(F.col("value").isNotNull(), reason).alias("reason"),
-        order_id.alias("order_id"),
-        location.alias("location_id"),
-        amount.alias("final_amount"),
-        order_type.alias("order_type"),
-        lines.alias("line_items"),
-        ordered_at.alias("ordered_at"),
-    )
+
+    decoded = _decoded(log, ORDER_KEYS, fields)
+    names = ["order_id", "location_id", "final_amount", "order_type"]
+    return decoded.select(*log.columns, "checked.reason", *names, "checked.line_items", "ordered_at")
 
 
 # ---------------------------------------------------------------------------
@@ -232,24 +266,21 @@ def decode_greetings(log: DataFrame) -> DataFrame:
     """Strictly decode greeting values: one JSON object with keys among
     ``message`` (string or null) and ``timeStamp`` (null, ISO local
     date-time text, or a date-time array)."""
-    staged = _described_fields(log.withColumn("_obj", _object(F.try_parse_json("value"))), "_obj", GREETING_KEYS, "_f_")
-    obj = F.col("_obj")
-    message, message_ok = _string(F.col("_f_message"))
-    time_stamp, time_ok = _local_date_time(F.col("_f_timeStamp"))
-    reason = _first_failure(
-        [
-            (_is_one_object(F.col("value"), obj), "not a JSON object"),
-            (_only_keys(obj, GREETING_KEYS), "unknown field"),
-            (message_ok, "invalid message"),
-            (time_ok, "invalid timeStamp"),
-        ]
-    )
-    return staged.select(
-        *[c for c in log.columns],
-        F.when(F.col("value").isNotNull(), reason).alias("reason"),
-        message.alias("message"),
-        time_stamp.alias("time_stamp"),
-    )
+
+    def fields(obj: Column, f: Column) -> list[Column]:
+        message, message_ok = _string(f["message"])
+        time_stamp, time_ok = _local_date_time(f["timeStamp"])
+        reason = _reason(
+            [
+                (obj.isNotNull(), "not a JSON object"),
+                (_only_keys(obj, GREETING_KEYS), "unknown field"),
+                (message_ok, "invalid message"),
+                (time_ok, "invalid timeStamp"),
+            ]
+        )
+        return [reason, message.alias("message"), time_stamp.alias("time_stamp")]
+
+    return _decoded(log, GREETING_KEYS, fields)
 
 
 # ---------------------------------------------------------------------------
@@ -261,38 +292,28 @@ def decode_stores(log: DataFrame) -> DataFrame:
     ``address`` (an object with address lines, city, state and zip) and
     ``contactNum``, all strings or null. Output fields use the store column
     names of :data:`keyflow.schemas.STORE_FIELDS`."""
-    staged = _described_fields(log.withColumn("_obj", _object(F.try_parse_json("value"))), "_obj", STORE_KEYS, "_f_")
-    staged = staged.withColumn("_addr", _object(F.col("_f_address")["v"]))
-    staged = _described_fields(staged, "_addr", ADDRESS_KEYS, "_a_")
-    obj = F.col("_obj")
-    addr_f = F.col("_f_address")
-    addr = F.col("_addr")
-    fields = {}
-    oks = []
-    for name, src in zip(["address_line1", "address_line2", "city", "state", "zip"], ADDRESS_KEYS):
-        v, ok = _string(F.col(f"_a_{src}"))
-        fields[name] = v
-        oks.append(ok)
-    contact, contact_ok = _string(F.col("_f_contactNum"))
-    _, location_ok = _string(F.col("_f_locationId"))
-    address_ok = _absent_or_null(addr_f) | (addr.isNotNull() & _only_keys(addr, ADDRESS_KEYS))
-    all_fields_ok = location_ok & contact_ok
-    for ok in oks:
-        all_fields_ok = all_fields_ok & ok
-    reason = _first_failure(
-        [
-            (_is_one_object(F.col("value"), obj), "not a JSON object"),
-            (_only_keys(obj, STORE_KEYS), "unknown field"),
-            (address_ok, "invalid address"),
-            (all_fields_ok, "invalid field"),
-        ]
-    )
-    return staged.select(
-        *[c for c in log.columns],
-        F.when(F.col("value").isNotNull(), reason).alias("reason"),
-        *[v.alias(k) for k, v in fields.items()],
-        contact.alias("contact_num"),
-    )
+    names = ["address_line1", "address_line2", "city", "state", "zip"]
+
+    def fields(obj: Column, f: Column) -> list[Column]:
+        def with_address(address: Column) -> Column:
+            parts = [_string(_describe(address[k])) for k in ADDRESS_KEYS]
+            ok = _absent_or_null(f["address"]) | (address.isNotNull() & _only_keys(address, ADDRESS_KEYS))
+            all_ok = _string(f["locationId"])[1] & _string(f["contactNum"])[1]
+            for _, part_ok in parts:
+                all_ok = all_ok & part_ok
+            reason = _reason(
+                [
+                    (obj.isNotNull(), "not a JSON object"),
+                    (_only_keys(obj, STORE_KEYS), "unknown field"),
+                    (ok, "invalid address"),
+                    (all_ok, "invalid field"),
+                ]
+            )
+            return F.struct(reason, *[part.alias(name) for name, (part, _) in zip(names, parts)])
+
+        return [_let(_object(f["address"]["v"]), with_address).alias("store"), _string(f["contactNum"])[0].alias("contact_num")]
+
+    return _decoded(log, STORE_KEYS, fields).select(*log.columns, "store.*", "contact_num")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, key: str = "key", order: list[str] | None = None, value: str = "value") -> DataFrame:
+def latest_by_key(
+    df: DataFrame, key: str = "key", order: list[str] | None = None, value: str = "value", with_deletes: bool = False
+) -> DataFrame:
     """Last record per key in log order; keys whose last record has a null
-    ``value`` are deleted. Null keys are skipped.
+    ``value`` are deleted, unless ``with_deletes`` asks for them (a table that
+    still receives older records must remember them). Null keys are skipped.
 
     Built on ``max_by``, which aggregates partially before the shuffle, so a
     hot key costs one small partial row per task.
@@ -27,7 +30,7 @@ def latest_by_key(df: DataFrame, key: str = "key", order: list[str] | None = Non
         .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
         .select(key, "_last.*")
     )
-    return latest.where(F.col(value).isNotNull())
+    return latest if with_deletes else latest.where(F.col(value).isNotNull())
 
 
 def table_filter(df: DataFrame, keep: Column, value: str = "value") -> DataFrame:

@@ -78,42 +78,39 @@ def with_window_bounds(df: DataFrame, zone: str = "+05:30") -> DataFrame:
 
 
 def sliding_counts(
-    df: DataFrame,
-    diff_ms: int,
-    key: str = "key",
-    time_ms: str = "t_ms",
-    bucket_ms: int = 60_000,
+    df: DataFrame, diff_ms: int, key: str = "key", time_ms: str = "t_ms", stream_ms: str = "stream_ms", bucket_ms: int = 60_000
 ) -> DataFrame:
     """Record counts over data-aligned sliding windows ``[end - diff, end]``
     (both ends inclusive).
 
-    Each record at ``t`` opens the window ending at ``t`` and, when the next
-    window holds a record, the one starting just after it, ending at
-    ``t + 1 + diff``. Equal windows are merged, so each distinct window is
-    one row with the number of records in it.
+    Each record at ``t`` opens the window ending at ``t`` and the one starting
+    just after it, ending at ``t + 1 + diff``. A record counts in the windows
+    that hold it and had not ended before the stream time on its arrival: those
+    that end from ``max(t, stream time)`` to ``t + diff``. Windows without a
+    counted record are left out.
 
-    The range count runs per (key, time bucket) rather than per key: each
-    record is also copied into the next bucket as context, so a hot key is
-    spread over many tasks. ``bucket_ms`` must be at least ``diff_ms + 1``.
+    The running count is taken per (key, time bucket) rather than per key: a
+    record also counts from the start of the next bucket if it reaches into it,
+    so a hot key is spread over many tasks. ``bucket_ms`` must be at least
+    ``diff_ms + 1``.
     """
     if bucket_ms < diff_ms + 1:
         raise ValueError("bucket_ms must exceed diff_ms")
-    recs = df.select(F.col(key).alias("_k"), F.col(time_ms).alias("_t"))
-    # Candidate window ends: every record time, and the end of the window
-    # starting right after each record.
-    ends = recs.select("_k", F.explode(F.array(F.col("_t"), F.col("_t") + F.lit(diff_ms + 1))).alias("_end")).distinct()
-    ends = ends.withColumn("_bkt", F.floor(F.col("_end") / F.lit(bucket_ms))).withColumn("_w", F.lit(0)).withColumn("_own", F.lit(True))
-    points = recs.groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_w"))
-    own = F.floor(F.col("_t") / F.lit(bucket_ms))
-    points = points.select(
-        "_k", F.col("_t").alias("_end"), F.explode(F.array(own, own + F.lit(1))).alias("_bkt"), "_w", F.lit(False).alias("_own")
-    )
-    events = ends.select("_k", "_end", "_bkt", "_w", "_own").unionByName(points)
-    frame = Window.partitionBy("_k", "_bkt").orderBy("_end").rangeBetween(-diff_ms, 0)
-    counted = events.withColumn("_n", F.sum("_w").over(frame)).where(F.col("_own") & (F.col("_n") > 0))
-    # A record copied into the next bucket as context only adds to counts
-    # there; rows are emitted for window ends, once each.
-    return counted.select(
+    last = F.col("_t") + F.lit(diff_ms)
+    recs = df.select(F.col(key).alias("_k"), F.col(time_ms).alias("_t"), F.greatest(time_ms, stream_ms).alias("_first"))
+
+    def bucket(time: Column) -> Column:
+        return F.floor(time / F.lit(bucket_ms))
+
+    ends = recs.select("_k", F.explode(F.array("_t", last + 1)).alias("_end")).distinct()
+    ends = ends.select("_k", bucket(F.col("_end")).alias("_bkt"), "_end", F.lit(0).alias("_n"), F.lit(True).alias("_own"))
+    held = recs.where(F.col("_first") <= last).withColumn("_bkt", F.explode(F.array_distinct(F.array(bucket(F.col("_first")), bucket(last)))))
+    begin = F.struct(F.greatest("_first", F.col("_bkt") * bucket_ms).alias("at"), F.lit(1).alias("n"))
+    steps = held.select("_k", "_bkt", F.inline(F.array(begin, F.struct((last + 1).alias("at"), F.lit(-1).alias("n")))))
+    steps = steps.groupBy("_k", "_bkt", F.col("at").alias("_end")).agg(F.sum("n").alias("_n"))
+    until = Window.partitionBy("_k", "_bkt").orderBy("_end").rangeBetween(Window.unboundedPreceding, 0)
+    counted = ends.unionByName(steps.withColumn("_own", F.lit(False))).withColumn("_n", F.sum("_n").over(until))
+    return counted.where(F.col("_own") & (F.col("_n") > 0)).select(
         F.col("_k").alias(key),
         (F.col("_end") - F.lit(diff_ms)).alias("window_start_ms"),
         F.col("_end").alias("window_end_ms"),

@@ -32,6 +32,8 @@ WINDOW_MS = 15_000
 #: Output topic of each order type, in routing order.
 REVENUE_TOPICS = [("general_orders", "GENERAL"), ("restaurant_orders", "RESTAURANT")]
 ORDER_COLUMNS = [f.name for f in ORDER.fields]
+#: What the windowed jobs need of an order.
+WINDOW_COLUMNS = ["topic", "partition", "offset", "order_type", "location_id", "final_amount"]
 
 
 def type_branches(names: list[str] | None = None) -> list[tuple[str, object]]:
@@ -67,7 +69,8 @@ def with_event_time(orders: DataFrame) -> DataFrame:
 
 
 def decoded_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Accepted orders written once to the shared checkpoint folder.
+    """Accepted orders, without line items, written once to the shared
+    checkpoint folder.
 
     The windowed jobs read the orders in two branches (block totals and the
     running scan), which Catalyst prunes differently, so without a cut the
@@ -77,7 +80,7 @@ def decoded_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
     from keyflow.session import state_root
 
     state_root(spark)
-    return typed(decoded(raw)).checkpoint(eager=True)
+    return typed(decoded(raw)).select(*WINDOW_COLUMNS, "ordered_at").checkpoint(eager=True)
 
 
 def accepted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,11 +258,9 @@ def window_groups(pairs: DataFrame) -> DataFrame:
     )
 
 
-def window_totals(pairs: DataFrame) -> DataFrame:
-    """Kept pairs routed by type (GENERAL first), aggregated per type, store
-    and window, with the window's last kept event time."""
-    g = window_groups(pairs)
-    return g.where((F.col("order_count") > 0) & F.col("location_id").isNotNull()).drop("_stream_max")
+def kept_windows(groups: DataFrame) -> DataFrame:
+    """The groups with a kept order, one row per type, store and window."""
+    return groups.where((F.col("order_count") > 0) & F.col("location_id").isNotNull()).drop("_stream_max")
 
 
 def with_store_at_last_order(spark: SparkSession, tables_dir: str, totals: DataFrame) -> DataFrame:
@@ -274,7 +275,7 @@ def orders_window_revenue(spark: SparkSession, tables_dir: str, rows_per_block:
     (open windows included), with the store as of the window's last order."""
     raw = log(spark, tables_dir, ORDER_LOG)
     orders, _ = observe_counts(decoded_once(spark, raw), "orders_in_flight", "order_type", ORDER_TYPES)
-    totals = window_totals(windowed_pairs(orders, rows_per_block, layout=raw))
+    totals = kept_windows(window_groups(windowed_pairs(orders, rows_per_block, layout=raw)))
     return with_store_at_last_order(spark, tables_dir, totals).select(
         "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", *STORE_FIELDS
     )

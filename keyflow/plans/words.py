@@ -4,7 +4,7 @@ sliding event-time windows with the exact no-grace rule."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import upper_full, utf16_length
@@ -97,25 +97,44 @@ def timed_records(spark: SparkSession, tables_dir: str, rows_per_block: int = RO
     return W.with_stream_time(r, rows_per_block=rows_per_block)
 
 
-def _final_counts(spark: SparkSession, tables_dir: str, pairs: DataFrame) -> DataFrame:
-    counts = W.drop_late(pairs).groupBy("key", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("count"))
-    every = word_records(spark, tables_dir).withColumn("t_ms", F.unix_millis("ts"))
-    closed = counts.where(W.closed_before(F.col("window_end_ms"), every, "t_ms"))
-    return W.with_window_bounds(closed, LOCAL_ZONE).select(
+def _counted(pairs: DataFrame) -> DataFrame:
+    return W.drop_late(pairs).groupBy("key", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("count"))
+
+
+def tumbling_counts(timed: DataFrame) -> DataFrame:
+    return _counted(W.tumbling(timed, WINDOW_MS))
+
+
+def hopping_counts(timed: DataFrame) -> DataFrame:
+    return _counted(W.hopping(timed, WINDOW_MS, HOP_MS))
+
+
+def sliding_counts(timed: DataFrame) -> DataFrame:
+    return W.sliding_counts(timed, WINDOW_MS)
+
+
+def closed_windows(counts: DataFrame, stream_ms: Column, inclusive: bool = False) -> DataFrame:
+    """The counts of windows that had ended by ``stream_ms``, with their bounds."""
+    end = F.col("window_end_ms") + F.lit(int(inclusive))
+    return W.with_window_bounds(counts.where(end <= stream_ms), LOCAL_ZONE).select(
         "key", "window_start", "window_end", "window_start_local", "window_end_local", "count"
     )
 
 
+def _final_counts(spark: SparkSession, tables_dir: str, counts: DataFrame, inclusive: bool = False) -> DataFrame:
+    # copies of a record do not change the greatest time, so the raw log will do
+    every = log(spark, tables_dir, WORD_LOG).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return closed_windows(counts, every.select(F.max(F.unix_millis("ts"))).scalar(), inclusive)
+
+
 def word_window_tumbling(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Final word count per key and closed 5 s tumbling window."""
-    pairs = W.tumbling(timed_records(spark, tables_dir, rows_per_block), WINDOW_MS)
-    return _final_counts(spark, tables_dir, pairs)
+    return _final_counts(spark, tables_dir, tumbling_counts(timed_records(spark, tables_dir, rows_per_block)))
 
 
 def word_window_hopping(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Final word count per key and closed 5 s window hopping by 3 s."""
-    pairs = W.hopping(timed_records(spark, tables_dir, rows_per_block), WINDOW_MS, HOP_MS)
-    return _final_counts(spark, tables_dir, pairs)
+    return _final_counts(spark, tables_dir, hopping_counts(timed_records(spark, tables_dir, rows_per_block)))
 
 
 def word_late_records(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
@@ -132,15 +151,8 @@ def word_window_sliding(spark: SparkSession, tables_dir: str, rows_per_block: in
     """Final word counts over data-aligned sliding 5 s windows, both ends
     inclusive.
 
-    A record is late, and left out, when even the last window it could
-    open, ``[t, t + 5 s]``, had ended before the stream time on arrival. A
-    window is final once its end is before the greatest record time.
+    A record is left out of each window that had ended before the stream time
+    on its arrival. A window is final once its end is before the greatest
+    record time.
     """
-    timed = timed_records(spark, tables_dir, rows_per_block)
-    kept = timed.where(F.col("t_ms") + F.lit(WINDOW_MS) >= F.col("stream_ms"))
-    counts = W.sliding_counts(kept, WINDOW_MS)
-    every = word_records(spark, tables_dir).withColumn("t_ms", F.unix_millis("ts"))
-    closed = counts.where(F.col("window_end_ms") < every.select(F.max("t_ms")).scalar())
-    return W.with_window_bounds(closed, LOCAL_ZONE).select(
-        "key", "window_start", "window_end", "window_start_local", "window_end_local", "count"
-    )
+    return _final_counts(spark, tables_dir, sliding_counts(timed_records(spark, tables_dir, rows_per_block)), inclusive=True)

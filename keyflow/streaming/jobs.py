@@ -6,11 +6,18 @@ checkpoint and state under the shared state folder.
 Per-batch logic reuses the batch operators: a batch's new records are
 aggregated, then merged with the previous state (sums for counts and
 revenue, set unions for distinct words, greatest offset for latest values).
+
+Windows and lookups depend on the order of a whole log partition and on the
+table's state at a past time, which the files of one micro-batch cannot tell.
+Those jobs append the few columns they need in each micro-batch and settle what
+is final once the available input is read. With ``end_of_input`` (the default)
+that is everything a batch job would return; without it, rows that a lagging
+log partition or table log could still change are held back for a later run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.jsoncodec import accepted, decode_greetings, decode_orders, rejected
@@ -19,15 +26,15 @@ from keyflow.functions.timefn import truncate_to_millis
 from keyflow.operators import windows as W
 from keyflow.operators.aggregates import distinct_values, revenue_by
 from keyflow.operators.joins import asof_lookup
-from keyflow.operators.logorder import running_in_log_order
 from keyflow.operators.quality import MAX_VALUE_BYTES, error_route, oversize
 from keyflow.operators.routing import split_branches
 from keyflow.operators.tables import latest_by_key, table_filter, validity_intervals
 from keyflow.plans import greetings as G
 from keyflow.plans import orders as O
+from keyflow.plans import words
 from keyflow.plans.common import ALPHABET_LOG, GREETING_LOG, ORDER_LOG, STORE_LOG, WORD_LOG
 from keyflow.plans.stores import latest_from_updates, store_intervals, updates_from_log
-from keyflow.schemas import STORE_FIELDS
+from keyflow.schemas import RECORD_ID, STORE_FIELDS
 from keyflow.session import table_path
 from keyflow.streaming.runner import StreamJob, job_folder
 
@@ -51,10 +58,10 @@ def _merge_sum(prev: DataFrame | None, new: DataFrame, keys: list[str], sums: li
 
 
 def _latest(prev: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
-    """Latest record per key over the previous live rows and the new ones;
-    a null ``value`` deletes."""
+    """Latest record per key over the previous ones and the new ones, deletes
+    (null ``value``) included, as an older record may still arrive."""
     both = new if prev is None else prev.unionByName(new)
-    return latest_by_key(both, key=key, order=["offset", "partition"])
+    return latest_by_key(both, key=key, order=["offset", "partition"], with_deletes=True)
 
 
 # ---------------------------------------------------------------------------
@@ -97,7 +104,7 @@ def words_latest_upper_stream(spark: SparkSession, tables_dir: str, state_dir: s
     def process(spark, rows, state, batch_id):
         changes = table_filter(rows.where(F.col("key").isNotNull()), long_enough(F.col("value")))
         live = _latest(state.get("live"), changes.select("key", "value", "offset", "partition"), "key")
-        return {"live": live, "result": live.select("key", upper_full("value").alias("value"))}
+        return {"live": live, "result": live.where("value is not null").select("key", upper_full("value").alias("value"))}
 
     job = _run(spark, "words_latest_upper", tables_dir, {"w": WORD_LOG}, process, state_dir, max_files_per_trigger)
     return job.result()
@@ -116,7 +123,7 @@ def store_latest_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
         prev = state.get("live")
         both = ups.select(*cols) if prev is None else prev.select(*cols).unionByName(ups.select(*cols))
         live = latest_by_key(
-            both.withColumn("value", F.when(F.col("op") == "upsert", F.lit(1))), key="location_id", order=["offset", "partition"]
+            both.withColumn("value", F.when(F.col("op") == "upsert", F.lit(1))), key="location_id", order=["offset", "partition"], with_deletes=True
         ).drop("value")
         return {"live": live, "result": latest_from_updates(live)}
 
@@ -132,31 +139,39 @@ def alphabet_table_join_stream(spark: SparkSession, tables_dir: str, state_dir:
         cols = ["key", "value", "offset", "partition"]
         w = _latest(state.get("words"), _src(rows, "w").where(F.col("key").isNotNull()).select(*cols), "key")
         a = _latest(state.get("alphabet"), _src(rows, "a").where(F.col("key").isNotNull()).select(*cols), "key")
-        result = w.select("key", F.col("value").alias("word")).join(a.select("key", F.col("value").alias("description")), "key")
+        known = [x.where("value is not null") for x in (w, a)]
+        result = known[0].select("key", F.col("value").alias("word")).join(known[1].select("key", F.col("value").alias("description")), "key")
         return {"words": w, "alphabet": a, "result": result}
 
     job = _run(spark, "alphabet_table_join", tables_dir, {"w": WORD_LOG, "a": ALPHABET_LOG}, process, state_dir, max_files_per_trigger)
     return job.result()
 
 
-def alphabet_lookup_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def _horizon(records: DataFrame, time: str, end_of_input: bool) -> Column:
+    """Greatest time of the records or, while more may come, the least of the
+    greatest times of their log partitions."""
+    tops = records.groupBy(*{"topic", "partition"} & {*records.columns}).agg(F.max(time).alias("t"))
+    return tops.select(F.max("t") if end_of_input else F.min("t")).scalar()
+
+
+def alphabet_lookup_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
+                           end_of_input: bool = True) -> DataFrame:
     """Each word emitted once with the description its abbreviation had at
-    the word's time. The alphabet changelog is kept as state; words are
-    looked up against all table records received so far."""
+    the word's time."""
 
     def process(spark, rows, state, batch_id):
-        table = _src(rows, "a").where(F.col("key").isNotNull()).select("key", "value", "ts", "offset", "partition")
-        prev = state.get("table")
-        table = table if prev is None else prev.unionByName(table)
-        iv = validity_intervals(table).where(~F.col("is_delete")).select(
-            F.col("key").alias("_ikey"), "valid_from", "valid_to", F.col("value").alias("description")
-        )
-        w = _src(rows, "w").where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        out = asof_lookup(w, iv, "key", "ts").select("partition", "offset", "key", F.col("value").alias("word"), "description")
-        return {"table": table, "emit_rows": out}
+        known = rows.where(F.col("key").isNotNull())
+        return {"emit_table": _src(known, "a"), "emit_words": _src(known, "w").where(F.col("value").isNotNull())}
 
     job = _run(spark, "alphabet_lookup", tables_dir, {"w": WORD_LOG, "a": ALPHABET_LOG}, process, state_dir, max_files_per_trigger)
-    return job.emitted()
+    table, w = job.emitted("table"), job.emitted("words")
+    iv = validity_intervals(table).where(~F.col("is_delete")).select(
+        F.col("key").alias("_ikey"), "valid_from", "valid_to", F.col("value").alias("description")
+    )
+    if not end_of_input:
+        w = w.where(F.col("ts") < _horizon(table, "ts", False))
+    out = asof_lookup(w, iv, "key", "ts").select("partition", "offset", "key", F.col("value").alias("word"), "description")
+    return job.append_final(out, ["partition", "offset"])
 
 
 # ---------------------------------------------------------------------------
@@ -194,9 +209,9 @@ def orders_store_totals_stream(spark: SparkSession, tables_dir: str, state_dir:
         prev = state.get("stores")
         both = ups.select(*cols) if prev is None else prev.select(*cols).unionByName(ups.select(*cols))
         stores = latest_by_key(
-            both.withColumn("value", F.when(F.col("op") == "upsert", F.lit(1))), key="location_id", order=["offset", "partition"]
+            both.withColumn("value", F.when(F.col("op") == "upsert", F.lit(1))), key="location_id", order=["offset", "partition"], with_deletes=True
         ).drop("value")
-        result = totals.join(stores.select("location_id", *STORE_FIELDS), "location_id").select(
+        result = totals.join(stores.where("op = 'upsert'").select("location_id", *STORE_FIELDS), "location_id").select(
             "order_type", "location_id", "order_count", "revenue", *STORE_FIELDS
         )
         return {"totals": totals, "stores": stores, "result": result}
@@ -205,84 +220,48 @@ def orders_store_totals_stream(spark: SparkSession, tables_dir: str, state_dir:
     return job.result()
 
 
-def _window_batch(rows_new: DataFrame, stream_state: DataFrame | None, time_ms: str) -> tuple[DataFrame, DataFrame]:
-    """Records of a batch with exact stream time: the running max within the
-    batch in offset order, raised to the stream time reached by earlier
-    batches of the same log partition. Returns (records, new stream state)."""
-    r = running_in_log_order(rows_new, time_ms, "stream_ms", "max")
-    if stream_state is not None:
-        r = r.join(F.broadcast(stream_state.withColumnRenamed("stream_ms", "_prev")), ["topic", "partition"], "left")
-        r = r.withColumn("stream_ms", F.greatest("stream_ms", "_prev")).drop("_prev")
-    new_state = rows_new.groupBy("topic", "partition").agg(F.max(time_ms).alias("stream_ms"))
-    if stream_state is not None:
-        new_state = new_state.unionByName(stream_state).groupBy("topic", "partition").agg(F.max("stream_ms").alias("stream_ms"))
-    return r, new_state
-
-
-def _order_windows(rows, state):
-    orders = O.with_event_time(_new_orders(rows))
-    timed, stream = _window_batch(orders, state.get("stream"), "event_ms")
-    pairs = W.tumbling(timed, O.WINDOW_MS, time_ms="event_ms")
-    new = O.window_totals(pairs)
-    prev = state.get("windows")
-    keys = ["order_type", "location_id", "window_start_ms", "window_end_ms"]
-    if prev is not None:
-        new = prev.unionByName(new).groupBy(*keys).agg(
-            F.sum("order_count").alias("order_count"),
-            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-            F.max("last_event_time").alias("last_event_time"),
-        )
-    ups = updates_from_log(_src(rows, "s"))
-    stores = ups if state.get("stores") is None else state["stores"].unionByName(ups)
-    return new, stream, stores
+def _order_windows(spark, name, tables_dir, state_dir, max_files) -> tuple[StreamJob, DataFrame, DataFrame]:
+    """Run the stream, then group all orders read so far by window. Rejected
+    orders go to the job's output ``quarantine``."""
+
+    def process(spark, rows, state, batch_id):
+        decoded = decode_orders(_src(rows, "o"))
+        return {
+            "emit_orders": O.with_event_time(O.typed(decoded)).select(*O.WINDOW_COLUMNS, "event_time", "event_ms"),
+            "emit_quarantine": O.rejects(decoded),
+            "emit_stores": updates_from_log(_src(rows, "s")),
+        }
+
+    job = _run(spark, name, tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, process, state_dir, max_files)
+    timed = W.with_stream_time(job.emitted("orders"), time_ms="event_ms", out="stream_ms")
+    return job, O.window_groups(W.tumbling(timed, O.WINDOW_MS, time_ms="event_ms")), job.emitted("stores")
 
 
 def _with_store(totals: DataFrame, stores: DataFrame) -> DataFrame:
     iv = store_intervals(stores).where(~F.col("is_delete"))
-    j = asof_lookup(totals, F.broadcast(iv), "location_id", "last_event_time")
+    j = asof_lookup(totals, iv, "location_id", "last_event_time")
     return j.withColumn("window_start", F.timestamp_millis("window_start_ms")).withColumn("window_end", F.timestamp_millis("window_end_ms"))
 
 
 def orders_window_revenue_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
-    """Per-window order count and revenue with store details, maintained
-    as orders arrive, with the exact no-grace rule across batches."""
-
-    def process(spark, rows, state, batch_id):
-        windows, stream, stores = _order_windows(rows, state)
-        result = _with_store(windows, stores).select(
-            "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", *STORE_FIELDS
-        )
-        return {"windows": windows, "stream": stream, "stores": stores, "result": result}
-
-    job = _run(spark, "orders_window_revenue", tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, process, state_dir, max_files_per_trigger)
-    return job.result()
-
-
-def orders_window_count_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
-    """Final per-window order counts, each closed window emitted once.
-
-    A window closes when the greatest event time seen reaches its end; it is
-    emitted then with its store and never again (records arriving for it
-    later count as late)."""
+    """Per-window order count and revenue with store details over all orders
+    read so far, with the exact no-grace rule; open windows included."""
+    _, groups, stores = _order_windows(spark, "orders_window_revenue", tables_dir, state_dir, max_files_per_trigger)
+    return _with_store(O.kept_windows(groups), stores).select(
+        "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", *STORE_FIELDS
+    )
 
-    def process(spark, rows, state, batch_id):
-        windows, stream, stores = _order_windows(rows, state)
-        max_ms = stream.agg(F.max("stream_ms")).scalar()
-        done = state.get("done")
-        closed = windows.where(F.col("window_end_ms") <= max_ms)
-        keys = ["order_type", "location_id", "window_start_ms"]
-        if done is not None:
-            closed = closed.join(done, keys, "left_anti")
-            windows = windows.join(done, keys, "left_anti")
-        emit = _with_store(closed, stores).select(
-            "order_type", "location_id", "window_start", "window_end", "order_count", *STORE_FIELDS
-        )
-        new_done = closed.select(*keys) if done is None else done.unionByName(closed.select(*keys))
-        return {"windows": windows.where(F.col("window_end_ms") > max_ms), "stream": stream, "stores": stores,
-                "done": new_done, "emit_rows": emit}
 
-    job = _run(spark, "orders_window_count", tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, process, state_dir, max_files_per_trigger)
-    return job.emitted()
+def orders_window_count_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
+                               end_of_input: bool = True) -> DataFrame:
+    """Final per-window order counts with the store as of the window's last
+    order, each closed window emitted once."""
+    job, groups, stores = _order_windows(spark, "orders_window_count", tables_dir, state_dir, max_files_per_trigger)
+    closed = O.kept_windows(groups).where(F.col("window_end_ms") <= _horizon(job.emitted("orders"), "event_ms", end_of_input))
+    if not end_of_input:
+        closed = closed.where(F.col("last_event_time") < _horizon(stores, "ts", False))
+    out = _with_store(closed, stores).select("order_type", "location_id", "window_start", "window_end", "order_count", *STORE_FIELDS)
+    return job.append_final(out, ["order_type", "location_id", "window_start"])
 
 
 # ---------------------------------------------------------------------------
@@ -325,47 +304,35 @@ def greetings_stream(spark: SparkSession, tables_dir: str, budget: int | None =
 # Word windows
 
 
-def _word_windows_stream(spark, tables_dir, name, assign, state_dir, max_files):
-    from keyflow.plans.words import LOCAL_ZONE
+def _word_windows_stream(spark, tables_dir, name, count, state_dir, max_files, end_of_input, inclusive=False) -> DataFrame:
+    """Closed windows of ``count``, a function of the timed words, each once."""
 
     def process(spark, rows, state, batch_id):
-        r = rows.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn(
-            "t_ms", F.unix_millis(truncate_to_millis("ts"))
-        )
-        timed, stream = _window_batch(r, state.get("stream"), "t_ms")
-        keys = ["key", "window_start_ms", "window_end_ms"]
-        counts = W.drop_late(assign(timed)).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-        prev, done = state.get("windows"), state.get("done")
-        if prev is not None:
-            counts = prev.unionByName(counts).groupBy(*keys).agg(F.sum("count").alias("count"))
-        if done is not None:
-            counts = counts.join(done, keys, "left_anti")
-        max_ms = stream.agg(F.max("stream_ms")).scalar()
-        closed = counts.where(F.col("window_end_ms") <= max_ms)
-        emit = W.with_window_bounds(closed, LOCAL_ZONE).select(
-            "key", "window_start", "window_end", "window_start_local", "window_end_local", "count"
-        )
-        new_done = closed.select(*keys) if done is None else done.unionByName(closed.select(*keys))
-        return {"windows": counts.where(F.col("window_end_ms") > max_ms), "stream": stream, "done": new_done, "emit_rows": emit}
+        known = rows.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        return {"emit_words": known.select(*RECORD_ID, "key", F.unix_millis(truncate_to_millis("ts")).alias("t_ms"))}
 
     job = _run(spark, name, tables_dir, {"w": WORD_LOG}, process, state_dir, max_files)
-    return job.emitted()
+    seen = job.emitted("words")
+    out = words.closed_windows(count(W.with_stream_time(seen)), _horizon(seen, "t_ms", end_of_input), inclusive)
+    return job.append_final(out, ["key", "window_start", "window_end"])
 
 
-def word_window_tumbling_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def word_window_tumbling_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
+                                end_of_input: bool = True) -> DataFrame:
     """Final 5 s tumbling word counts, each closed window emitted once."""
-    from keyflow.plans.words import WINDOW_MS
+    return _word_windows_stream(spark, tables_dir, "word_window_tumbling", words.tumbling_counts, state_dir, max_files_per_trigger, end_of_input)
 
-    return _word_windows_stream(spark, tables_dir, "word_window_tumbling", lambda d: W.tumbling(d, WINDOW_MS), state_dir, max_files_per_trigger)
 
-
-def word_window_hopping_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def word_window_hopping_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
+                               end_of_input: bool = True) -> DataFrame:
     """Final 5 s by 3 s hopping word counts, each closed window emitted once."""
-    from keyflow.plans.words import HOP_MS, WINDOW_MS
+    return _word_windows_stream(spark, tables_dir, "word_window_hopping", words.hopping_counts, state_dir, max_files_per_trigger, end_of_input)
 
-    return _word_windows_stream(
-        spark, tables_dir, "word_window_hopping", lambda d: W.hopping(d, WINDOW_MS, HOP_MS), state_dir, max_files_per_trigger
-    )
+
+def word_window_sliding_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
+                               end_of_input: bool = True) -> DataFrame:
+    """Final word counts over data-aligned sliding 5 s windows, each once."""
+    return _word_windows_stream(spark, tables_dir, "word_window_sliding", words.sliding_counts, state_dir, max_files_per_trigger, end_of_input, inclusive=True)
 
 
 # ---------------------------------------------------------------------------

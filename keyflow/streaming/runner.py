@@ -7,10 +7,10 @@ Layout under a job's state folder::
     state/v=<batch>/_DONE  marker: every table of that version is written
     emitted/batch=<batch>/ rows appended by append-only jobs
 
-Records are deduplicated exactly against a per-(source, topic, partition)
-offset high-water mark: logs arrive in offset order within a partition, so a
-record at or below the mark is a copy of one already processed. The mark is
-one row per log partition.
+Copies of a record are removed by its id with Spark's own deduplication state,
+which lives in the checkpoint. Files may therefore arrive in any order. That
+state has an entry per record and grows with the log; sessions that run such
+jobs for long should keep it in RocksDB (see ``keyflow.session``).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.schemas import RECORD_ID
 from keyflow.session import state_root
 from keyflow.sources.files import fs_path
 from keyflow.sources.logs import read_log_stream
@@ -67,7 +68,7 @@ class StreamJob:
     """Runs ``process`` on each micro-batch of one or more tagged log streams.
 
     ``process(spark, new_rows, state, batch_id)`` receives the batch's new
-    records (deduplicated, with a ``_src`` tag column) and the previous state
+    records (without copies, with a ``_src`` tag column) and the previous state
     tables by name (missing on the first batch). It returns the new state
     tables; tables named ``emit_<name>`` are appended to the emitted output
     ``<name>`` instead.
@@ -113,23 +114,14 @@ class StreamJob:
         prev = self.latest_state(before=batch_id)
         batch = batch.persist()
         try:
-            ids = ["_src", "topic", "partition"]
-            marks = prev.get("_hwm")
-            fresh = batch
-            if marks is not None:
-                fresh = fresh.join(F.broadcast(marks), ids, "left").where(
-                    F.col("_hwm").isNull() | (F.col("offset") > F.col("_hwm"))
-                ).drop("_hwm")
-            fresh = fresh.dropDuplicates([*ids, "offset"])
-            new_marks = batch.groupBy(*ids).agg(F.max("offset").alias("_hwm"))
-            if marks is not None:
-                new_marks = new_marks.unionByName(marks).groupBy(*ids).agg(F.max("_hwm").alias("_hwm"))
-            tables = self.process(spark, fresh, {k: v for k, v in prev.items() if k != "_hwm"}, batch_id)
+            tables = self.process(spark, batch, prev, batch_id)
             base = f"{self.folder}/state/v={batch_id}"
             for name in [n for n in tables if n.startswith("emit_")]:
                 tables.pop(name).write.mode("overwrite").parquet(f"{self.folder}/emitted/{name[5:]}/batch={batch_id}")
-            for name, df in {**tables, "_hwm": new_marks}.items():
+            for name, df in tables.items():
                 df.write.mode("overwrite").parquet(f"{base}/{name}")
+            fs, path = _fs(spark, base)
+            fs.mkdirs(path)
             _touch(spark, f"{base}/_DONE")
         finally:
             batch.unpersist()
@@ -141,7 +133,7 @@ class StreamJob:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out.dropDuplicates(["_src", *RECORD_ID])
 
     def run(self, available_now: bool = True, processing_time: str | None = None):
         """Start the query; with ``available_now`` process what is there and
@@ -157,6 +149,19 @@ class StreamJob:
             return q
         return writer.trigger(processingTime=processing_time or "10 seconds").start()
 
+    def append_final(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Append the rows whose ``keys`` were never appended before, and return
+        all of them. A run that stopped while writing is not read."""
+        folder = f"{self.folder}/final"
+        runs = _versions(self.spark, folder)
+        done = self.spark.read.schema(rows.schema).parquet(*[f"{folder}/v={n}/rows" for n in runs]) if runs else None
+        path = f"{folder}/v={runs[-1] + 1 if runs else 0}"
+        fresh = rows if done is None else rows.join(done.select(*keys), keys, "left_anti").select(rows.columns)
+        fresh.write.mode("overwrite").parquet(f"{path}/rows")
+        _touch(self.spark, f"{path}/_DONE")
+        written = self.spark.read.schema(rows.schema).parquet(f"{path}/rows")
+        return written if done is None else done.unionByName(written)
+
     def result(self, name: str = "result") -> DataFrame | None:
         """The maintained table ``name`` of the newest committed version."""
         return self.latest_state().get(name)

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from util import collect
 
@@ -17,10 +18,10 @@ from keyflow.operators.tables import latest_by_key, table_filter, validity_inter
 T0 = 1670210700000  # 2022-12-05T08:55:00+05:30, a multiple of 3, 5 and 15 s
 ENV = "key string, value string, topic string, partition int, offset bigint, ts timestamp"
 
-# Example orders made up for the test, in the producer's canonical form.
+# Example orders made up for the test, in the canonical form.
 GOLDEN = [
-    '{"orderId":12345,"locationId":"store_1234","finalAmount":27.00,"orderType":"GENERAL","orderLineItems":[{"item":"Bananas","count":2,"amount":2.00},{"item":"Iphone Charger","count":1,"amount":25.00}],"orderedDateTime":"2022-12-05T08:55:27"}',
-    '{"orderId":12345,"locationId":"store_1234","finalAmount":15.00,"orderType":"RESTAURANT","orderLineItems":[{"item":"Pizza","count":2,"amount":12.00},{"item":"Coffee","count":1,"amount":3.00}],"orderedDateTime":"2022-12-05T08:55:27"}',
+    '{"orderId":71,"locationId":"store_0042","finalAmount":9.50,"orderType":"GENERAL","orderLineItems":[{"item":"Lamp","count":1,"amount":7.50},{"item":"Pencil","count":4,"amount":2.00}],"orderedDateTime":"2024-02-29T23:05:07"}',
+    '{"orderId":72,"locationId":"store_0007","finalAmount":-3.25,"orderType":"RESTAURANT","orderLineItems":[{"item":"Soup","count":1,"amount":null}],"orderedDateTime":"2024-03-01T00:00:01"}',
 ]
 
 
@@ -116,13 +117,26 @@ def test_tumbling_late_rule(spark):
 
 
 def test_sliding_ticks(spark):
-    df = spark.createDataFrame([("A", T0 + i * 1000) for i in range(10)], "key string, t_ms long")
+    df = spark.createDataFrame([("A", T0 + i * 1000) for i in range(10)], "key string, t_ms long").withColumn("stream_ms", F.col("t_ms"))
     got = sorted((s - T0, n) for _, s, e, n in collect(W.sliding_counts(df, 5000)))
     want = [((i - 5) * 1000, c) for i, c in enumerate([1, 2, 3, 4, 5, 6, 6, 6, 6, 6])]
     want += [(i * 1000 + 1, c) for i, c in enumerate([5, 5, 5, 5, 5, 4, 3, 2, 1])]
     assert got == sorted(want)
 
 
+def test_sliding_window_closes_before_a_late_record(spark):
+    # 10 s, then 7 s: the windows that end at 7 s and 9 s had closed, that from 7.001 s is not its own
+    df = log(spark, [("A", "v", T0 + 10_000), ("A", "v", T0 + 7_000)]).withColumn("t_ms", F.unix_millis("ts"))
+    got = sorted((e - T0, n) for _, _, e, n in collect(W.sliding_counts(W.with_stream_time(df), 5000)))
+    assert got == [(10_000, 2), (12_001, 1)]
+
+
+@pytest.mark.parametrize("after", [' {"x":1}', " junk}", "}", ',{"x":1}', '] {"x":1}', ",1]}"])
+def test_text_after_the_object_is_rejected(spark, after):
+    dec = decode_orders(log(spark, [("1", GOLDEN[0] + after, T0), ("2", f" {GOLDEN[0]} ", T0)]))
+    assert dict(collect(dec, ["key", "reason"])) == {"1": "not a JSON object", "2": None}
+
+
 def test_running_scan_matches_single_window(spark):
     from pyspark.sql import Window
 

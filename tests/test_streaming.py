@@ -3,6 +3,7 @@ with a stop and restart part-way; the final result must equal batch."""
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -18,15 +19,28 @@ SEGMENTS = 3
 
 @pytest.fixture(scope="module")
 def segmented(data_root, tmp_path_factory):
-    """The odd tables cut into offset-ordered segments per log, written as
-    folders of files; the first two segments go in now, the last later."""
+    """The odd tables dealt at random over files per log, so that no file is in
+    offset order; the first files go in now, the last later."""
+    return cut(data_root, tmp_path_factory.mktemp("shuffled"), shuffled=True)
+
+
+@pytest.fixture(scope="module")
+def ordered(data_root, tmp_path_factory):
+    """The same in offset order, but for log partition 0, which lags behind."""
+    return cut(data_root, tmp_path_factory.mktemp("ordered"), shuffled=False)
+
+
+def cut(data_root, root, shuffled):
     src = os.path.join(data_root, "odd")
-    root = tmp_path_factory.mktemp("segments")
     later = {}
     for log in LOGS:
         t = pq.read_table(os.path.join(src, f"{log}.parquet"))
-        t = t.take(pc.sort_indices(t, [("offset", "ascending"), ("partition", "ascending")]))
         n = t.num_rows
+        if shuffled:
+            t = t.take(np.random.default_rng(1).permutation(n))
+        else:
+            late = pc.add(t["offset"], pc.multiply(pc.cast(pc.equal(t["partition"], 0), pa.int64()), pc.divide(pc.max(t["offset"]), 4)))
+            t = t.take(pc.sort_indices(pa.table({"at": late, "id": t["partition"]}), [("at", "ascending"), ("id", "ascending")]))
         cuts = [n * i // SEGMENTS for i in range(SEGMENTS + 1)]
         folder = root / f"{log}.parquet"
         folder.mkdir()
@@ -74,13 +88,28 @@ def test_replay_with_restart_equals_batch(spark, segmented, tmp_path):
         same_bag(got_rows, want_rows)
 
 
-def test_window_count_stream_single_pass_and_emit_once(spark, segmented, tmp_path):
-    root, src, later = segmented
-    got = jobs.orders_window_count_stream(spark, src, state_dir=str(tmp_path / "one"))
-    cols = orders.orders_window_count(spark, src).columns
-    same_bag(collect(got, cols), collect(orders.orders_window_count(spark, src), cols))
-    state = str(tmp_path / "replay")
-    jobs.orders_window_count_stream(spark, root, state_dir=state, max_files_per_trigger=1)
-    again = jobs.orders_window_count_stream(spark, root, state_dir=state, max_files_per_trigger=1)
-    keys = collect(again, ["order_type", "location_id", "window_start"])
-    assert len(keys) == len(set(keys))
+FINAL = [
+    ("orders_window_count_stream", orders.orders_window_count),
+    ("word_window_tumbling_stream", words.word_window_tumbling),
+    ("word_window_hopping_stream", words.word_window_hopping),
+    ("word_window_sliding_stream", words.word_window_sliding),
+    ("alphabet_lookup_stream", alphabet.alphabet_lookup),
+]
+
+
+def test_final_rows_are_emitted_once_and_equal_batch(spark, ordered, tmp_path):
+    root, src, later = ordered
+    states = {name: str(tmp_path / name) for name, _ in FINAL}
+    early = {}
+    for name, _ in FINAL:
+        rows = getattr(jobs, name)(spark, root, state_dir=states[name], max_files_per_trigger=1, end_of_input=False)
+        early[name] = collect(rows, sorted(rows.columns))
+    for part, path in later.values():
+        pq.write_table(part, path)
+    for name, batch in FINAL:
+        got = getattr(jobs, name)(spark, root, state_dir=states[name], max_files_per_trigger=1)
+        want = batch(spark, src)
+        rows = collect(got, sorted(want.columns))
+        same_bag(rows, collect(want, sorted(want.columns)))
+        assert set(early[name]) <= set(rows), name
+    assert sum(map(len, early.values()))

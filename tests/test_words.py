@@ -119,3 +119,14 @@ def test_window_joins(spark, tables):
     same_bag(collect(alphabet.alphabet_window_inner(spark, tables)), inner)
     same_bag(collect(alphabet.alphabet_window_left(spark, tables)), inner + lonly)
     same_bag(collect(alphabet.alphabet_window_outer(spark, tables)), inner + lonly + ronly)
+
+
+def test_sliding_windows(spark, tables):
+    recs = [dict(r, t_ms=r["ts_us"] // 1000) for r in brute.words(tables)]
+    last, want = max(r["t_ms"] for r in recs), []
+    for key, group in brute.by_key(brute.stream_times(recs, "t_ms")).items():
+        for end in {e for r in group for e in (r["t_ms"], r["t_ms"] + 5001)}:
+            n = sum(end - 5000 <= r["t_ms"] <= end and end >= r["stream_ms"] for r in group)
+            if n and end < last:
+                want.append((key, (end - 5000) * 1000, end * 1000, n))
+    same_bag(collect(words.word_window_sliding(spark, tables), ["key", "window_start", "window_end", "count"]), want)
