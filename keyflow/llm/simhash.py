@@ -135,12 +135,13 @@ def fingerprint_links(marks: DataFrame, distance: int = 3) -> DataFrame:
             yield groups(rest, np.zeros(0, int))
 
     def groups(rows: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
+        marks = rows[2].view(np.uint64)  # bits are counted without a sign
         starts = np.concatenate([[0], cuts])
         ends = np.append(cuts, rows.shape[1])
         # an anchor where nothing is at home, or that stands alone, has no link of its own
         busy = (ends - starts > 1) & (np.maximum.reduceat(rows[3], starts) > 0)
-        found = [x for i, j in zip(starts[busy], ends[busy], strict=True) for x in _link(rows[2, i:j], distance)]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
+        found = [x for i, j in zip(starts[busy], ends[busy], strict=True) for x in _link(marks[i:j], distance)]
+        pairs = np.array(found, np.uint64).view(np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     placed = marks.select("fingerprint").distinct().select("fingerprint", F.explode(anchors(F.col("fingerprint"), distance)).alias("at"))
