@@ -97,8 +97,10 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 def build_dictionary(pages: DataFrame, date: str) -> bytes:
     """Dictionary from at most ``SAMPLE_RECORDS`` records, those with the
     smallest hashes; empty if there are too few to build one."""
-    chosen = pages.orderBy(F.xxhash64("page_id", "url"), "page_id").limit(SAMPLE_RECORDS)
-    rows = chosen.select("page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"), "digest").collect()
+    # the ids are chosen first, so that no task sends texts that are not
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).distinct()
+    rows = pages.join(F.broadcast(chosen), "page_id").select("page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"), "digest")
+    rows = sorted(rows.limit(SAMPLE_RECORDS).collect(), key=lambda r: (r.page_id, r.digest))
     samples = [warc_record(r.page_id, r.url, bytes(r.payload), r.digest, None, date) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -132,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if out is None:
-                    out = files.open_output_stream(path)
+                    out = files.open_output_stream(path, compression=None)
                     out.write(struct.pack("<II", _SKIPPABLE, len(dictionary)) + dictionary)
                 out.write(compress(warc_record(*row, date)))
                 records += 1
@@ -156,7 +158,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 rows, held = [], 0
-                for record in _records(files.open_input_stream(path)):
+                for record in _records(files.open_input_stream(path, compression=None)):
                     row = read_record(record)
                     rows.append(row if payloads else (*row[:-1], None))
                     held += len(record) if payloads else 200
