@@ -62,20 +62,21 @@ def fit(sample: Iterable[tuple[int, np.ndarray]], ridge: float = 1.0, steps: int
     bias = float(np.log(prior / (1 - prior)))
     if not 0 < toxic < len(y):
         return ToxicityModel(weights, bias)
-    ids = np.concatenate([x for _, x in rows])
-    doc = np.repeat(np.arange(len(rows)), [len(x) for _, x in rows])
-    n = np.bincount(ids, minlength=len(weights))
-    n_toxic = np.bincount(ids[y[doc] == 1], minlength=len(weights))
+    n, n_toxic = np.zeros(len(weights), np.int64), np.zeros(len(weights), np.int64)
+    for label, ids in rows:
+        n[ids] += 1
+        n_toxic[ids] += label
     ratio = np.log((n_toxic + 1) / (toxic + 2)) - np.log((n - n_toxic + 1) / (len(y) - toxic + 2))
     # n-grams that are about as common in either class only add noise
     used = np.flatnonzero((n >= MIN_DOCS) & (np.abs(ratio) >= 1))
     column = np.full(len(weights), -1)
     column[used] = np.arange(len(used))
-    kept = column[ids] >= 0
+    rows = [column[ids][column[ids] >= 0] for _, ids in rows]
+    ids, doc = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(x) for x in rows])
     # the last column is the bias: 1 in every document, not held down by the ridge
-    docs = np.concatenate([doc[kept], np.arange(len(rows))])
-    columns = np.concatenate([column[ids[kept]], np.full(len(rows), len(used))])
-    x = np.concatenate([ratio[ids[kept]], np.ones(len(rows))])
+    docs = np.concatenate([doc, np.arange(len(rows))])
+    columns = np.concatenate([ids, np.full(len(rows), len(used))])
+    x = np.concatenate([ratio[used][ids], np.ones(len(rows))])
     coef = _logistic(docs, columns, x, y, np.append(np.full(len(used), ridge), 0.0), steps)
     weights[used] = ratio[used] * coef[:-1]
     return ToxicityModel(weights, float(coef[-1]))
