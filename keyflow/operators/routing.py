@@ -58,10 +58,10 @@ def merge(*streams: DataFrame) -> DataFrame:
     return out
 
 
-def observe_counts(df: DataFrame, name: str, by: str, values: list[str]) -> tuple[DataFrame, Observation]:
+def observe_counts(df: DataFrame, name: str, by: Column, values: list[str]) -> tuple[DataFrame, Observation]:
     """Count records per value of ``by`` as they flow through, without a
     separate job: the counts are available from the returned observation
     once an action on the returned DataFrame has run."""
     obs = Observation(name)
-    metrics = [F.count_if(F.col(by) == F.lit(v)).alias(v) for v in values]
+    metrics = [F.count_if(by == F.lit(v)).alias(v) for v in values]
     return df.observe(obs, *metrics), obs

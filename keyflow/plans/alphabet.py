@@ -94,6 +94,4 @@ def alphabet_window_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_alphabet_window_outer(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write the outer window join as JSON text lines."""
-    alphabet_window_outer(spark, tables_dir).select(F.to_json(F.struct(*JOIN_COLUMNS)).alias("value")).write.mode(
-        "overwrite"
-    ).text(out_path)
+    alphabet_window_outer(spark, tables_dir).select(F.to_json(F.struct(*JOIN_COLUMNS)).alias("value")).write.text(out_path)

@@ -160,4 +160,4 @@ def run_greetings_job(
     outs = job_outputs(spark, tables_dir, budget, stop_on_fatal)
     outs["diverted"].select(F.count(F.lit(1))).collect()
     for name, df in outs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")

@@ -11,6 +11,8 @@ the window's last kept order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +85,9 @@ def decoded_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return typed(decoded(raw)).select(*WINDOW_COLUMNS, "ordered_at").checkpoint(eager=True)
 
 
-def accepted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed(decoded(log(spark, tables_dir, ORDER_LOG)))
+def accepted_orders(spark: SparkSession, tables_dir: str, orders: DataFrame | None = None) -> DataFrame:
+    """``orders`` if they were decoded before, else those of the order log."""
+    return typed(decoded(log(spark, tables_dir, ORDER_LOG))) if orders is None else orders
 
 
 def order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,23 +100,38 @@ def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(decoded(log(spark, tables_dir, ORDER_LOG)))
 
 
-def run_order_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def run_order_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
     """Decode the log once and write typed orders and the quarantine in one
     pass, as ``outcome=accepted`` and ``outcome=rejected`` folders of
-    ``out_dir``. Read the typed table back with :func:`read_ingested`."""
+    ``out_dir``. Read both back with :func:`read_ingested`.
+
+    Returns the number of accepted orders per order type."""
     staged = decoded(log(spark, tables_dir, ORDER_LOG)).where(F.col("value").isNotNull())
     staged = staged.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    staged.select("topic", *ORDER_COLUMNS, "value", "reason", "outcome").write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    accepted_type = F.when(F.col("reason").isNull(), F.col("order_type"))
+    staged, counts = observe_counts(staged, "orders_in_flight", accepted_type, ORDER_TYPES)
+    write_topic(staged.select("topic", *ORDER_COLUMNS, "value", "reason", "outcome"), out_dir, partition_by="outcome")
+    return counts.get
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(typed orders, quarantine) written by :func:`run_order_ingest`."""
     df = spark.read.parquet(out_dir)
-    good = df.where(F.col("outcome") == "accepted").select(*ORDER_COLUMNS)
+    good = df.where(F.col("outcome") == "accepted").select("topic", *ORDER_COLUMNS)
     bad = df.where(F.col("outcome") == "rejected").select("partition", "offset", "key", "value", "reason")
     return good, bad
 
 
+def _run_job(spark: SparkSession, tables_dir: str, out_dir: str, job: Callable[..., DataFrame], partition_by: str) -> dict[str, int]:
+    """Write the typed orders and the quarantine to ``out_dir/orders``, then what
+    ``job`` makes of the typed orders to ``out_dir/result``, so that the log is
+    decoded once. Returns the number of accepted orders per order type."""
+    counts = run_order_ingest(spark, tables_dir, f"{out_dir}/orders")
+    orders, _ = read_ingested(spark, f"{out_dir}/orders")
+    write_topic(job(spark, tables_dir, orders=orders), f"{out_dir}/result", partition_by)
+    return counts
+
+
 def order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted orders encoded back into canonical order JSON."""
     o = accepted_orders(spark, tables_dir)
@@ -146,15 +164,16 @@ def orders_split_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def orders_revenue_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_revenue_routing(spark: SparkSession, tables_dir: str, orders: DataFrame | None = None) -> DataFrame:
     """Revenue records keyed by store, routed to one topic per order type."""
-    routed = split_branches(accepted_orders(spark, tables_dir), type_branches([t for t, _ in REVENUE_TOPICS]), "topic")
+    routed = split_branches(accepted_orders(spark, tables_dir, orders), type_branches([t for t, _ in REVENUE_TOPICS]), "topic")
     return routed.select("topic", "partition", "offset", F.col("location_id").alias("key"), "location_id", "final_amount")
 
 
-def run_orders_revenue_routing(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write one output folder per revenue topic (``topic=<name>``)."""
-    write_topic(orders_revenue_routing(spark, tables_dir), out_dir, partition_by="topic")
+def run_orders_revenue_routing(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Write one result folder per revenue topic, and the quarantine (see
+    :func:`_run_job`)."""
+    return _run_job(spark, tables_dir, out_dir, orders_revenue_routing, "topic")
 
 
 def order_print_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,16 +225,16 @@ def orders_global_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("partition", "offset", "location_id", "final_amount", *STORE_FIELDS)
 
 
-def _totals_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    o = accepted_orders(spark, tables_dir).where(F.col("location_id").isNotNull())
+def _totals_by_store(spark: SparkSession, tables_dir: str, orders: DataFrame | None = None) -> DataFrame:
+    o = accepted_orders(spark, tables_dir, orders).where(F.col("location_id").isNotNull())
     totals = revenue_by(o, ["order_type", "location_id"])
     return totals.join(store_snapshot_table(spark, tables_dir), F.col("location_id") == F.col("_skey")).drop("_skey")
 
 
-def orders_revenue_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_revenue_by_store(spark: SparkSession, tables_dir: str, orders: DataFrame | None = None) -> DataFrame:
     """All-time order count and revenue per order type and store, with the
     store's current details."""
-    return _totals_by_store(spark, tables_dir).select(
+    return _totals_by_store(spark, tables_dir, orders).select(
         "order_type", "location_id", "order_count", "revenue", *STORE_FIELDS
     )
 
@@ -225,9 +244,10 @@ def orders_count_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _totals_by_store(spark, tables_dir).select("order_type", "location_id", "order_count", *STORE_FIELDS)
 
 
-def run_store_totals(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the all-time totals as one result table per order type."""
-    write_topic(orders_revenue_by_store(spark, tables_dir), out_dir, partition_by="order_type")
+def run_store_totals(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Write the all-time counts and revenue as one result table per order
+    type, and the quarantine (see :func:`_run_job`)."""
+    return _run_job(spark, tables_dir, out_dir, orders_revenue_by_store, "order_type")
 
 
 # ---------------------------------------------------------------------------
@@ -270,21 +290,26 @@ def with_store_at_last_order(spark: SparkSession, tables_dir: str, totals: DataF
     )
 
 
-def orders_window_revenue(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def orders_window_revenue(
+    spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK, orders: DataFrame | None = None
+) -> DataFrame:
     """Running order count and revenue per order type, store and 15 s window
     (open windows included), with the store as of the window's last order."""
     raw = log(spark, tables_dir, ORDER_LOG)
-    orders, _ = observe_counts(decoded_once(spark, raw), "orders_in_flight", "order_type", ORDER_TYPES)
+    orders = decoded_once(spark, raw) if orders is None else orders
     totals = kept_windows(window_groups(windowed_pairs(orders, rows_per_block, layout=raw)))
     return with_store_at_last_order(spark, tables_dir, totals).select(
         "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", *STORE_FIELDS
     )
 
 
-def orders_window_count(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def orders_window_count(
+    spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK, orders: DataFrame | None = None
+) -> DataFrame:
     """Final order count per order type, store and closed 15 s window."""
     raw = log(spark, tables_dir, ORDER_LOG)
-    groups = window_groups(windowed_pairs(decoded_once(spark, raw), rows_per_block, layout=raw))
+    orders = decoded_once(spark, raw) if orders is None else orders
+    groups = window_groups(windowed_pairs(orders, rows_per_block, layout=raw))
     # The greatest event time of the input is the greatest stream time; it is
     # read from the same aggregate, so the scalar subquery reuses its shuffle.
     closed = groups.where(
@@ -296,9 +321,16 @@ def orders_window_count(spark: SparkSession, tables_dir: str, rows_per_block: in
     )
 
 
-def run_orders_window_revenue(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the windowed revenue as one result table per order type."""
-    write_topic(orders_window_revenue(spark, tables_dir), out_dir, partition_by="order_type")
+def run_orders_window_revenue(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Write the windowed revenue as one result table per order type, and the
+    quarantine (see :func:`_run_job`)."""
+    return _run_job(spark, tables_dir, out_dir, orders_window_revenue, "order_type")
+
+
+def run_orders_window_count(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Write the final windowed counts as one result table per order type, and
+    the quarantine (see :func:`_run_job`)."""
+    return _run_job(spark, tables_dir, out_dir, orders_window_count, "order_type")
 
 
 def orders_late_report(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -15,6 +15,7 @@ from keyflow.operators.logorder import ROWS_PER_BLOCK, running_in_log_order
 from keyflow.operators.tables import latest_by_key, table_filter, table_map_values
 from keyflow.plans.common import WORD_LOG, log
 from keyflow.sources.logs import distinct_records
+from keyflow.sources.sinks import write_topic
 
 WINDOW_MS = 5_000
 HOP_MS = 3_000
@@ -87,6 +88,14 @@ def word_count_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(r, ["value"])
 
 
+def run_word_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the keyed results as tables ``counts``, ``distinct_words`` and
+    ``latest_upper`` of ``out_dir``."""
+    tables = {"counts": word_count_by_key, "distinct_words": word_distinct_aggregate, "latest_upper": words_latest_upper}
+    for name, table in tables.items():
+        write_topic(table(spark, tables_dir), f"{out_dir}/{name}")
+
+
 # ---------------------------------------------------------------------------
 # Windows
 

@@ -99,14 +99,16 @@ def topic_read(
     start: str = "earliest",
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    positions: str | None = None,
 ) -> DataFrame:
     """Read one topic with the declared envelope from a start position.
 
     ``start='earliest'`` returns every record; ``'latest'`` returns only the
     records appended after the read began: none for a batch read, and for a
-    stream the records past each partition's end offset at start time. Copies
-    of a record are collapsed in batch reads; streams should collapse them in
-    their sink (see :mod:`keyflow.streaming`).
+    stream the records past each partition's end offset at start time. Give
+    such a stream a folder ``positions`` beside its checkpoint: the end offsets
+    of the first start are kept there, and a restarted stream goes on from them.
+    Each record appears once, however often the log repeats it.
     """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
@@ -117,10 +119,18 @@ def topic_read(
         return distinct_records(df)
     df = read_log_stream(spark, path, topic, max_files_per_trigger)
     if start == "earliest":
-        return df
+        return distinct_records(df)
     ends = log_end_offsets(read_log(spark, path, topic))
+    if positions:
+        from keyflow.sources.files import fs_path
+
+        fs, done = fs_path(spark, f"{positions}/_SUCCESS")
+        if not fs.exists(done):
+            ends.write.mode("append").parquet(positions)
+        # a start that stopped while writing may have left offsets of its own
+        ends = spark.read.parquet(positions).groupBy("topic", "partition").agg(F.min("start_after").alias("start_after"))
     # Partitions created after the start have no end offset: read them whole.
-    return (
+    return distinct_records(
         df.join(F.broadcast(ends), ["topic", "partition"], "left")
         .where(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after")))
         .drop("start_after")

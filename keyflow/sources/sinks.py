@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_topic(df: DataFrame, path: str, partition_by: str | list[str] | None = None, mode: str = "overwrite") -> None:
+def write_topic(df: DataFrame, path: str, partition_by: str | list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write records as parquet; ``partition_by`` gives one folder per value
     (for example one folder per output topic)."""
     writer = df.write.mode(mode)
@@ -44,6 +44,6 @@ def print_lines(label: str, key: Column | str, value: Column | str) -> Column:
     )
 
 
-def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)

@@ -3,6 +3,10 @@
 then returns the maintained or emitted result. Re-running resumes from the
 checkpoint and state under the shared state folder.
 
+Jobs that run on :class:`StreamJob` also take, instead of ``tables_dir``, a dict
+of log name and streaming DataFrame (from Kafka, for example); ``state_dir`` then
+has to be given.
+
 Per-batch logic reuses the batch operators: a batch's new records are
 aggregated, then merged with the previous state (sums for counts and
 revenue, set unions for distinct words, greatest offset for latest values).
@@ -43,8 +47,9 @@ def _src(df: DataFrame, tag: str) -> DataFrame:
     return df.where(F.col("_src") == tag).drop("_src")
 
 
-def _run(spark, name, tables_dir, logs: dict, process, state_dir, max_files) -> StreamJob:
-    sources = {tag: table_path(tables_dir, log) for tag, log in logs.items()}
+def _run(spark, name, tables_dir: str | dict, logs: dict, process, state_dir, max_files) -> StreamJob:
+    given = isinstance(tables_dir, dict)
+    sources = {tag: tables_dir[log] if given else table_path(tables_dir, log) for tag, log in logs.items()}
     job = StreamJob(spark, name, sources, process, state_dir, max_files)
     job.run()
     return job
@@ -346,7 +351,7 @@ def orders_window_count_watermark(spark: SparkSession, tables_dir: str, state_di
     Unlike the exact rule, the watermark is one per query and advances only
     between micro-batches, so it may accept records the per-partition rule
     drops. Windows are emitted in append mode once the watermark passes
-    their end, joined with the latest store snapshot.
+    their end; the result joins them with the latest store snapshot.
     """
     from keyflow.plans.stores import store_snapshot_table
     from keyflow.sources.logs import read_log_stream
@@ -362,21 +367,11 @@ def orders_window_count_watermark(spark: SparkSession, tables_dir: str, state_di
         .select("order_type", "location_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_count")
     )
     out = f"{folder}/emitted"
-
-    def write(batch, batch_id):
-        stores_ = store_snapshot_table(spark, tables_dir)
-        j = batch.join(stores_, F.col("location_id") == F.col("_skey")).drop("_skey")
-        j.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    q = (counts.writeStream.outputMode("append").foreachBatch(write)
+    q = (counts.writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    from keyflow.sources.files import fs_path
-
-    fs, p = fs_path(spark, out)
-    if not fs.exists(p):
-        return spark.createDataFrame([], "order_type string, location_id string, window_start timestamp, window_end timestamp, order_count bigint")
-    return spark.read.parquet(out).drop("batch")
+    emitted = spark.read.schema(counts.schema).parquet(out)
+    return emitted.join(store_snapshot_table(spark, tables_dir), F.col("location_id") == F.col("_skey")).drop("_skey")
 
 
 def alphabet_window_outer_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

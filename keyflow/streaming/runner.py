@@ -3,9 +3,12 @@
 Layout under a job's state folder::
 
     checkpoint/            Spark's offset and commit log
-    state/v=<batch>/<t>/   state table t after micro-batch <batch>
-    state/v=<batch>/_DONE  marker: every table of that version is written
-    emitted/batch=<batch>/ rows appended by append-only jobs
+    state/v=<run>/<t>/     state table t after a micro-batch
+    state/v=<run>/_DONE    marker: every table of that version is written
+    emitted/<n>/batch=<run>/ rows appended to output n
+
+``<run>`` is the micro-batch's number with a random suffix. A micro-batch that
+is repeated writes to folders of its own, and only complete ones are read.
 
 Copies of a record are removed by its id with Spark's own deduplication state,
 which lives in the checkpoint. Files may therefore arrive in any order. That
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,22 +48,29 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _new_version(number: int) -> str:
+    return f"{number}-{uuid.uuid4().hex}"
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Number and name of the complete versions, in order."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(st.getPath().suffix("/_DONE")):
-            out.append(int(name[2:]))
-    return sorted(out)
+            out[int(name[2:].split("-")[0])] = name[2:]
+    return dict(sorted(out.items()))
 
 
-def job_folder(spark: SparkSession, job: str, inputs: list[str], state_dir: str | None = None) -> str:
+def job_folder(spark: SparkSession, job: str, inputs: list[str | DataFrame], state_dir: str | None = None) -> str:
     """State folder of a job over given inputs, under the shared state root."""
     if state_dir:
         return state_dir.rstrip("/")
+    if not all(isinstance(x, str) for x in inputs):
+        raise ValueError("a job over streaming DataFrames needs state_dir, as only a path tells which state is its own")
     tag = hashlib.sha1("|".join(sorted(inputs)).encode()).hexdigest()[:12]
     return f"{state_root(spark)}/keyflow/{job}/{tag}"
 
@@ -67,6 +78,9 @@ def job_folder(spark: SparkSession, job: str, inputs: list[str], state_dir: str
 class StreamJob:
     """Runs ``process`` on each micro-batch of one or more tagged log streams.
 
+    A source is the path of a parquet log or a streaming DataFrame with the
+    columns of a log, such as :func:`keyflow.sources.logs.read_kafka` gives.
+
     ``process(spark, new_rows, state, batch_id)`` receives the batch's new
     records (without copies, with a ``_src`` tag column) and the previous state
     tables by name (missing on the first batch). It returns the new state
@@ -74,7 +88,7 @@ class StreamJob:
     ``<name>`` instead.
     """
 
-    def __init__(self, spark: SparkSession, name: str, sources: dict[str, str], process: ProcessFn,
+    def __init__(self, spark: SparkSession, name: str, sources: dict[str, str | DataFrame], process: ProcessFn,
                  state_dir: str | None = None, max_files_per_trigger: int | None = None):
         self.spark = spark
         self.name = name
@@ -84,7 +98,7 @@ class StreamJob:
         self.max_files = max_files_per_trigger
 
     # -- state ------------------------------------------------------------
-    def _state_at(self, version: int | None) -> dict[str, DataFrame]:
+    def _state_at(self, version: str | None) -> dict[str, DataFrame]:
         if version is None:
             return {}
         base = f"{self.folder}/state/v={version}"
@@ -96,7 +110,7 @@ class StreamJob:
         return out
 
     def latest_state(self, before: int | None = None) -> dict[str, DataFrame]:
-        vs = [v for v in _versions(self.spark, f"{self.folder}/state") if before is None or v < before]
+        vs = [v for n, v in _versions(self.spark, f"{self.folder}/state").items() if before is None or n < before]
         return self._state_at(vs[-1] if vs else None)
 
     def emitted(self, name: str = "rows") -> DataFrame | None:
@@ -104,22 +118,27 @@ class StreamJob:
         path = f"{self.folder}/emitted/{name}"
         if not _exists(self.spark, path):
             return None
-        done = _versions(self.spark, f"{self.folder}/state")
+        done = [*_versions(self.spark, f"{self.folder}/state").values()]
         df = self.spark.read.parquet(path)
         return df.where(F.col("batch").isin(done)).drop("batch")
 
     # -- batches ----------------------------------------------------------
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        if batch_id in _versions(spark, f"{self.folder}/state"):
+            # written before a stop, but not yet noted by Spark, which still has to see the rows
+            batch.write.format("noop").mode("append").save()
+            return
         prev = self.latest_state(before=batch_id)
         batch = batch.persist()
         try:
             tables = self.process(spark, batch, prev, batch_id)
-            base = f"{self.folder}/state/v={batch_id}"
+            version = _new_version(batch_id)
+            base = f"{self.folder}/state/v={version}"
             for name in [n for n in tables if n.startswith("emit_")]:
-                tables.pop(name).write.mode("overwrite").parquet(f"{self.folder}/emitted/{name[5:]}/batch={batch_id}")
+                tables.pop(name).write.parquet(f"{self.folder}/emitted/{name[5:]}/batch={version}")
             for name, df in tables.items():
-                df.write.mode("overwrite").parquet(f"{base}/{name}")
+                df.write.parquet(f"{base}/{name}")
             fs, path = _fs(spark, base)
             fs.mkdirs(path)
             _touch(spark, f"{base}/_DONE")
@@ -128,8 +147,10 @@ class StreamJob:
 
     def stream(self) -> DataFrame:
         parts = []
-        for tag, path in self.sources.items():
-            parts.append(read_log_stream(self.spark, path, max_files_per_trigger=self.max_files).withColumn("_src", F.lit(tag)))
+        for tag, source in self.sources.items():
+            if isinstance(source, str):
+                source = read_log_stream(self.spark, source, max_files_per_trigger=self.max_files)
+            parts.append(source.withColumn("_src", F.lit(tag)))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -154,10 +175,10 @@ class StreamJob:
         all of them. A run that stopped while writing is not read."""
         folder = f"{self.folder}/final"
         runs = _versions(self.spark, folder)
-        done = self.spark.read.schema(rows.schema).parquet(*[f"{folder}/v={n}/rows" for n in runs]) if runs else None
-        path = f"{folder}/v={runs[-1] + 1 if runs else 0}"
+        done = self.spark.read.schema(rows.schema).parquet(*[f"{folder}/v={v}/rows" for v in runs.values()]) if runs else None
+        path = f"{folder}/v={_new_version(max(runs, default=-1) + 1)}"
         fresh = rows if done is None else rows.join(done.select(*keys), keys, "left_anti").select(rows.columns)
-        fresh.write.mode("overwrite").parquet(f"{path}/rows")
+        fresh.write.parquet(f"{path}/rows")
         _touch(self.spark, f"{path}/_DONE")
         written = self.spark.read.schema(rows.schema).parquet(f"{path}/rows")
         return written if done is None else done.unionByName(written)
