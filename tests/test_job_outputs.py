@@ -1,6 +1,7 @@
 """Jobs that write tables: everything written is read back."""
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,3 +81,14 @@ def test_latest_start_survives_a_restart(spark, odd, tmp_path):
     append(2)
     ids = [*zip(rows["partition"].to_pylist(), rows["offset"].to_pylist(), strict=True)]
     assert run() == set(ids[cuts[1] :]) - set(ids[: cuts[1]])
+
+
+def test_watermark_windows_hold_all_their_orders(spark, odd, tmp_path):
+    """With one micro-batch and a long delay no order is late."""
+    got = jobs.orders_window_count_watermark(spark, odd, state_dir=str(tmp_path / "state"), delay="6 hours")
+    rows = collect(got, ["order_type", "location_id", "window_start", "order_count"])
+    every = orders.with_event_time(orders.accepted_orders(spark, odd)).select("order_type", "location_id", "event_ms")
+    counts = Counter((t, loc, (ms - ms % 15_000) * 1000) for t, loc, ms in collect(every))
+    assert rows
+    assert len(rows) == len({r[:3] for r in rows})
+    assert all(counts[r[:3]] == r[3] for r in rows)
