@@ -3,7 +3,7 @@
 Texts become templates: numbers, names and units are replaced with a
 placeholder of their type. Windows of template words are joined by hash
 between documents and benchmark items. Where windows line up, the values in
-the placeholders are compared: a re-parameterised question replaces one value
+the placeholders are compared: a re-parameterised question replaces each value
 with one other throughout, a chance match of the template does not.
 """
 
@@ -77,9 +77,12 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     return found.select("item_id", (F.col("place") - F.col("ahead")).alias("place"), "window").distinct()
 
 
-def _consistent(copies: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Add ``verbatim`` to the copies whose placeholders stand for one value
-    each, and leave the others out."""
+def _consistent(copies: DataFrame, docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """Add ``verbatim`` to the copies in whose windows each value of the item
+    stands for one value of the document, and leave the others out.
+
+    Two values may become equal: small numbers often do.
+    """
     words = F.array_remove(template_words(F.concat(F.lit("a "), "text"), values=True), "")
     marked = F.filter(F.transform(words, lambda w, at: F.struct((at - 1).alias("place"), w.alias("value"))), lambda x: x["value"].rlike(f"^[{_MARK}]"))
     slots = benchmark.select("item_id", marked.alias("slots")).where(F.size("slots") > 0)
@@ -88,16 +91,17 @@ def _consistent(copies: DataFrame, docs: DataFrame, benchmark: DataFrame) -> Dat
         return copies.withColumn("verbatim", F.lit(True))
     plain = copies.join(slots, "item_id", "left_anti").withColumn("verbatim", F.lit(True))
     texts = copies.join(slots, "item_id").join(docs.select("doc_id", "text"), "doc_id")
+    matched = F.filter("slots", lambda s: F.exists("places", lambda p: s["place"].between(p, p + (size - 1))))
     here = _let(
         template_words(F.col("text"), values=True),
-        lambda words: F.transform("slots", lambda s: F.struct(s["value"].alias("item"), F.get(words, s["place"] + F.col("copy")).alias("doc"))),
+        lambda words: F.transform(matched, lambda s: F.struct(s["value"].alias("item"), F.get(words, s["place"] + F.col("copy")).alias("doc"))),
     )
     # only placeholders of the same type stand for each other
     pairs = F.array_distinct(F.filter(here, lambda x: F.substring(x["item"], 1, 1) == F.substring(x["doc"], 1, 1)))
     compared = texts.select(*copies.columns, pairs.alias("pairs"))
-    one_to_one = [F.size(F.array_distinct(F.col("pairs")[side])) == F.size("pairs") for side in ("item", "doc")]
+    one_each = F.size(F.array_distinct(F.col("pairs")["item"])) == F.size("pairs")
     same = F.forall("pairs", lambda x: x["item"] == x["doc"])
-    return plain.unionByName(compared.where(one_to_one[0] & one_to_one[1]).select(*copies.columns, same.alias("verbatim")))
+    return plain.unionByName(compared.where(one_each).select(*copies.columns, same.alias("verbatim")))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, size: int = WINDOW) -> DataFrame:
@@ -128,7 +132,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
         return copies.join(counts, "item_id").groupBy("doc_id", "item_id").agg(share, *more).where(F.col("coverage") >= coverage)
 
     likely = copies.join(covered(copies).select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
-    return covered(_consistent(likely, docs, benchmark), F.max("verbatim").alias("verbatim"))
+    return covered(_consistent(likely, docs, benchmark, size), F.max("verbatim").alias("verbatim"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:

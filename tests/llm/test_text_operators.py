@@ -109,6 +109,17 @@ def test_leaks_with_other_values(spark):
     assert decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_whose_values_became_equal_or_whose_end_is_cut(spark):
+    # questions made up for the test
+    start = "the baker sells {} loaves on monday and {} loaves on friday, so how many loaves did the baker sell in both days"
+    end = " if none of them came back to the shop before noon and {} more were given away to the {} neighbours"
+    items = spark.createDataFrame([(1, start.format(5, 12)), (2, "later " + start.format(5, 12) + end.format(5, 12))], "item_id long, text string")
+    cut = " if none of them came back to the shop before noon or so, while 9 others and 8 more 7"
+    docs = frame(spark, [(1, start.format(7, 7)), (2, "later " + start.format(6, 12) + cut)])
+    got = {(r.doc_id, r.item_id, r.verbatim) for r in decontaminate.benchmark_leaks(docs, items, coverage=0.6).collect()}
+    assert got == {(1, 1, False), (2, 1, False), (2, 2, False)}
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
