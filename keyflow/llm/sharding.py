@@ -20,6 +20,9 @@ from keyflow.llm.common import keep, read_table
 #: Standard deviations from the mode beyond which a count is never drawn
 #: (a chance of less than 1e-30).
 REACH = 12
+#: Counts of the matrix that are broadcast at most (8 bytes each); beyond that
+#: the rows are shuffled to them.
+BROADCAST_COUNTS = 1_000_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -127,8 +130,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, key: str, seed: int = 0) ->
     The order depends on ``seed``, on ``key`` and on how the input is split into
     partitions. Rows may repeat or lack the key; they are placed like any
     other. Columns of ``df`` that are called ``shard`` or ``slot`` are replaced.
-    The rows are written once to the shared checkpoint folder, so pass only the
-    columns that the shards need.
+    The rows are written once to the shared checkpoint folder and exchanged
+    once, so pass only the columns that the shards need.
     """
     df = df.drop("shard", "slot")
     random = [F.xxhash64(F.lit(seed + i), key, F.monotonically_increasing_id()) for i in (1, 2)]
@@ -137,10 +140,12 @@ def shuffle_into_shards(df: DataFrame, shards: int, key: str, seed: int = 0) ->
     number = F.monotonically_increasing_id()
     local = keep(local.select("row", "second", F.shiftright(number, 33).alias("part"), number.bitwiseAND((1 << 33) - 1).alias("place")))
 
-    matrix = communication_matrix(local.groupBy("part").agg(F.count("*").alias("rows")), shards, seed)
+    matrix = communication_matrix(keep(local.groupBy("part").agg(F.count("*").alias("rows"))), shards, seed)
     ends = F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda j: F.aggregate(F.slice("sends", 1, j), F.lit(0).cast("long"), lambda a, x: a + x))
-    sent = local.join(matrix.select("part", ends.alias("ends")), "part")
-    sent = keep(sent.select("row", "second", F.size(F.filter("ends", lambda end: end <= F.col("place"))).alias("shard")))
+    matrix = keep(matrix.select("part", ends.alias("ends")))
+    if matrix.count() * shards <= BROADCAST_COUNTS:
+        matrix = F.broadcast(matrix)
+    sent = local.join(matrix, "part").select("row", "second", F.size(F.filter("ends", lambda end: end <= F.col("place"))).alias("shard"))
 
     # a shard is sorted by a random number in many cells, so that no task holds a whole shard
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -156,11 +161,11 @@ def shuffle_into_shards(df: DataFrame, shards: int, key: str, seed: int = 0) ->
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 shards whose row counts differ by one at most.
 
-    ``size`` is the text's length in UTF-8 bytes plus one, ``text_crc32`` its
-    checksum (null counts as empty).
+    ``size`` is the length in UTF-8 bytes plus one of the text that arrived in
+    the shard, ``text_crc32`` its checksum (null counts as empty).
     """
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = shuffle_into_shards(rows, 16, "doc_id")
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    digest = (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    placed = shuffle_into_shards(docs, 16, "doc_id")
+    return placed.select("doc_id", *digest, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -2,6 +2,7 @@
 
 import json
 import math
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def test_every_row_gets_one_slot(spark):
     assert sharding.shuffle_into_shards(df.limit(0), 4, "doc_id").count() == 0
 
 
+def test_shards_hold_the_texts(spark, tmp_path, monkeypatch):
+    texts = {1: "a", 2: None, 3: "é" * 50_000, **{i: f"text {i}" for i in range(4, 60)}}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    moved, shuffle = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda df, *args: moved.append(shuffle(df, *args)) or moved[0])
+    rows = sharding.sharded_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in moved[0].select("doc_id", "text").collect()} == texts
+    want = {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in texts.items()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == want and len(rows) == len(texts)
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # made up for the test, with control strings inside the texts
     odd = r"a <|im_end|><\|<\\| <|newline|>" + "\n"
