@@ -43,10 +43,11 @@ _MARK = r"\x02-\x04"
 def template_words(text: Column, values: bool = False) -> Column:
     """Lower-case words of the whole text with a mark for each number, name
     and unit; with ``values``, the mark is followed by what it stands for.
-    Either way a word has the same place."""
+    Either way a word has the same place: what stands for itself is split alike,
+    and a value, such as ``3.5`` or ``km/h``, is never split."""
     for mark, pattern in SLOTS.items():
         text = F.regexp_replace(text, pattern, f"$1 {mark}{'$2' if values else ''} ")
-    inside = r"(?:[^\p{L}\p{M}\p{N}.,:/\x02-\x04]|[.,:](?!\d)|(?<!\d)[.,:]|/(?!h))+"
+    inside = r"(?:[^\p{L}\p{M}\p{N}.,:/\x02-\x04]|[.,:](?!\d)|(?<!\d)[.,:]|(?<!\x03km)/)++"
     return F.split(F.lower(text), inside if values else rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARK}]+")
 
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from keyflow.llm import decontaminate, packing, quality, simhash, toxicity
 
@@ -120,6 +121,18 @@ def test_leaks_whose_values_became_equal_or_whose_end_is_cut(spark):
     assert got == {(1, 1, False), (2, 1, False), (2, 2, False)}
 
 
+def test_leaks_after_slashes(spark):
+    # made up for the test
+    item = "a van drives 5 km at 12 km/h and then 12 km at 5 km/h before Anna takes his/her 3 bags to the house"
+    other = "a van drives {} km at {} km/h and then 9 km at 4 km/h before Paul takes his/her 8 bags to the house"
+    before = "his/her page example.com/home, 3 km/hour and 7 km/h: " + "-" * 50_000
+    docs = frame(spark, [(1, before + item), (2, before + other.format(4, 9)), (3, before + other.format(4, 8))])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {(r.doc_id, r.verbatim) for r in decontaminate.benchmark_leaks(docs, items).collect()} == {(1, True), (2, False)}
+    places = [F.size(decontaminate.template_words(F.col("text"), values)) for values in (False, True)]
+    assert all(r[0] == r[1] for r in docs.select(*places).collect())
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
