@@ -30,24 +30,28 @@ UNITS = (
     "month months year years km/h mph percent cent cents dollar dollars euro euros"
 ).split()
 
-#: Marks of names, units and numbers, and the patterns they stand for. A capital
-#: after a word, number or comma and a blank begins a name, not a sentence.
+#: Marks of names, other capitalised words, units and numbers, and the patterns
+#: they stand for. A capital after a word, number or comma and a blank begins a
+#: name; elsewhere, as after a full stop, it may begin a name or a sentence.
+NAME, OPENING = "\x02", "\x05"
 SLOTS = {
-    "\x02": r"()(\p{Lu}(?<=[\p{Ll}\p{N},;] .)[\p{L}\p{M}]*)",
+    NAME: r"()(\p{Lu}(?<=[\p{Ll}\p{N},;] .)[\p{L}\p{M}]*)",
+    OPENING: r"()((?<![\p{L}\p{M}\p{N}\x02])\p{Lu}[\p{L}\p{M}]*)",
     "\x03": rf"(\d\s?)({'|'.join(sorted(UNITS, reverse=True))})(?![\p{{L}}\p{{N}}])",
     "\x04": r"()(\d+(?:[.,:]\d+)*)",
 }
-_MARK = r"\x02-\x04"
+_MARK = r"\x02-\x05"
 
 
 def template_words(text: Column, values: bool = False) -> Column:
     """Lower-case words of the whole text with a mark for each number, name
-    and unit; with ``values``, the mark is followed by what it stands for.
+    and unit; with ``values``, the mark is followed by what it stands for, as it
+    always is for words that may open a sentence.
     Either way a word has the same place: what stands for itself is split alike,
     and a value, such as ``3.5`` or ``km/h``, is never split."""
     for mark, pattern in SLOTS.items():
-        text = F.regexp_replace(text, pattern, f"$1 {mark}{'$2' if values else ''} ")
-    inside = r"(?:[^\p{L}\p{M}\p{N}.,:/\x02-\x04]|[.,:](?!\d)|(?<!\d)[.,:]|(?<!\x03km)/)++"
+        text = F.regexp_replace(text, pattern, f"$1 {mark}{'$2' if values or mark == OPENING else ''} ")
+    inside = r"(?:[^\p{L}\p{M}\p{N}.,:/\x02-\x05]|[.,:](?!\d)|(?<!\d)[.,:]|(?<!\x03km)/)++"
     return F.split(F.lower(text), inside if values else rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARK}]+")
 
 
@@ -57,13 +61,18 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _windows(words: Column, size: int) -> Column:
-    """Hash of the ``size`` words from each place on."""
+    """Hashes of the ``size`` words from each place on, in two lists: with
+    capitalised words that may open a sentence as plain words, and as names."""
 
     def hashes(codes: Column) -> Column:
         whole = F.slice(codes, 1, F.greatest(F.size(codes) - (size - 1), F.lit(0)))
         return F.transform(whole, lambda first, at: F.xxhash64(first, *(F.get(codes, at + i) for i in range(1, size))))
 
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), hashes)
+    def codes(words: Column, opening: Callable[[Column], Column]) -> Column:
+        return F.transform(words, lambda w: F.xxhash64(F.when(w.startswith(OPENING), opening(w)).otherwise(w)))
+
+    forms = (lambda w: F.substring(w, 2, 1 << 30)), (lambda w: F.lit(NAME))
+    return _let(words, lambda words: F.array(*(_let(codes(words, form), hashes) for form in forms)))
 
 
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -72,8 +81,10 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     # inside a document the item may follow a word, and its first word then looks like a name
     forms = benchmark.withColumn("ahead", F.lit(0)).union(benchmark.select("item_id", F.concat(F.lit("a "), "text"), F.lit(1)))
     words = forms.select("item_id", "ahead", F.array_remove(template_words(F.col("text")), "").alias("words"))
-    found = words.select("item_id", "ahead", "words", F.posexplode(_windows(F.col("words"), size)).alias("place", "window"))
-    plain = F.size(F.filter(F.slice("words", F.col("place") + 1, size), lambda w: ~w.rlike(f"[{_MARK}]")))
+    found = words.select("item_id", "ahead", "words", F.posexplode(_windows(F.col("words"), size)).alias("named", "windows"))
+    found = found.select("item_id", "ahead", "words", "named", F.posexplode("windows").alias("place", "window"))
+    marked = F.when(F.col("named") == 1, F.lit(f"[{_MARK}]")).otherwise(f"[{_MARK}&&[^{OPENING}]]")
+    plain = F.size(F.filter(F.slice("words", F.col("place") + 1, size), lambda w: ~F.rlike(w, marked)))
     found = found.where((plain >= 2) & (F.col("place") >= F.col("ahead")))
     return found.select("item_id", (F.col("place") - F.col("ahead")).alias("place"), "window").distinct()
 
@@ -82,27 +93,48 @@ def _consistent(copies: DataFrame, docs: DataFrame, benchmark: DataFrame, size:
     """Add ``verbatim`` to the copies in whose windows each value of the item
     stands for one value of the document, and leave the others out.
 
-    Two values may become equal: small numbers often do.
+    Two values may become equal: small numbers often do. A word that may open a
+    sentence is no sure name. If it changed otherwise than the same word mostly
+    does, only its windows are left out.
     """
-    words = F.array_remove(template_words(F.concat(F.lit("a "), "text"), values=True), "")
-    marked = F.filter(F.transform(words, lambda w, at: F.struct((at - 1).alias("place"), w.alias("value"))), lambda x: x["value"].rlike(f"^[{_MARK}]"))
+    words = F.array_remove(template_words(F.col("text"), values=True), "")
+    marked = F.filter(F.transform(words, lambda w, at: F.struct(at.alias("place"), w.alias("value"))), lambda x: x["value"].rlike(f"^[{_MARK}]"))
     slots = benchmark.select("item_id", marked.alias("slots")).where(F.size("slots") > 0)
     slots = slots.dropDuplicates(["item_id"])
     if slots.isEmpty():
         return copies.withColumn("verbatim", F.lit(True))
     plain = copies.join(slots, "item_id", "left_anti").withColumn("verbatim", F.lit(True))
     texts = copies.join(slots, "item_id").join(docs.select("doc_id", "text"), "doc_id")
-    matched = F.filter("slots", lambda s: F.exists("places", lambda p: s["place"].between(p, p + (size - 1))))
+
+    def inside(place: Column, first: Column) -> Column:
+        return place.between(first, first + (size - 1))
+
+    def pair(place: Column, item: Column, doc: Column) -> Column:
+        sure = ~(item.startswith(OPENING) | doc.startswith(OPENING))
+        return F.struct(place.alias("place"), sure.alias("sure"), *(F.translate(x, OPENING, NAME).alias(n) for x, n in ((item, "item"), (doc, "doc"))))
+
+    matched = F.filter("slots", lambda s: F.exists("places", lambda p: inside(s["place"], p)))
     here = _let(
         template_words(F.col("text"), values=True),
-        lambda words: F.transform(matched, lambda s: F.struct(s["value"].alias("item"), F.get(words, s["place"] + F.col("copy")).alias("doc"))),
+        lambda words: F.transform(matched, lambda s: pair(s["place"], s["value"], F.get(words, s["place"] + F.col("copy")))),
     )
     # only placeholders of the same type stand for each other
-    pairs = F.array_distinct(F.filter(here, lambda x: F.substring(x["item"], 1, 1) == F.substring(x["doc"], 1, 1)))
+    pairs = F.filter(here, lambda x: F.substring(x["item"], 1, 1) == F.substring(x["doc"], 1, 1))
     compared = texts.select(*copies.columns, pairs.alias("pairs"))
-    one_each = F.size(F.array_distinct(F.col("pairs")["item"])) == F.size("pairs")
+    sure = F.array_distinct(F.transform(F.filter("pairs", lambda x: x["sure"]), lambda x: F.struct(x["item"].alias("item"), x["doc"].alias("doc"))))
+    compared = compared.where(_let(sure, lambda s: F.size(F.array_distinct(F.transform(s, lambda x: x["item"]))) == F.size(s)))
+
+    def usual(item: Column) -> Column:
+        """What ``item`` stands for: by its sure places, else by most of them."""
+        alike = F.filter("pairs", lambda x: x["item"] == item)
+        votes = _let(alike, lambda a: F.transform(a, lambda x: F.struct(x["sure"], F.size(F.filter(a, lambda y: y["doc"] == x["doc"])), x["doc"].alias("doc"))))
+        return F.array_max(votes)["doc"]
+
+    odd = F.filter("pairs", lambda x: ~x["sure"] & (x["item"] != x["doc"]) & (x["doc"] != usual(x["item"])))
+    compared = compared.withColumn("odd", odd)
+    places = F.filter("places", lambda p: ~F.exists("odd", lambda x: inside(x["place"], p)))
     same = F.forall("pairs", lambda x: x["item"] == x["doc"])
-    return plain.unionByName(compared.where(one_each).select(*copies.columns, same.alias("verbatim")))
+    return plain.unionByName(compared.select(*(places.alias(c) if c == "places" else c for c in copies.columns), same.alias("verbatim")))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, size: int = WINDOW) -> DataFrame:
@@ -122,7 +154,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
     counts = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    found = docs.select("doc_id", F.posexplode(_windows(template_words(F.col("text")), size)).alias("at", "window")).join(items, "window")
+    found = docs.select("doc_id", F.explode(_windows(template_words(F.col("text")), size)).alias("windows"))
+    found = found.select("doc_id", F.posexplode("windows").alias("at", "window")).join(items, "window")
     # windows of one copy of an item are as far apart in the document as in the item
     copies = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("copy")).agg(F.collect_set("place").alias("places"))
     copies = keep(copies)

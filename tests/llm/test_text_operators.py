@@ -133,6 +133,22 @@ def test_leaks_after_slashes(spark):
     assert all(r[0] == r[1] for r in docs.select(*places).collect())
 
 
+def test_leaks_with_other_names_after_full_stops(spark):
+    # questions made up for the test
+    item = (
+        "{0} buys a basket of fresh pears at the market. {0} eats two of them on the way home.\n{0} puts the others on a table. "
+        "Then Mr. {1} comes in and takes half of what is left. How many pears are there now for {0} to eat"
+    )
+    items = spark.createDataFrame([(1, item.format("Anna", "Smith"))], "item_id long, text string")
+    one = item.format("Paul", "Jones")
+    docs = [
+        (1, one), (2, f"well, {one}"), (3, item.format("Anna", "Smith").replace("How", "so how")), (4, one.replace("Then", "Later")),
+        (5, one.replace("Paul puts", "Carla puts").replace("Paul eats", "Berta eats")), (6, f"Yes. {item.format('Anna', 'Smith')}"),
+    ]
+    got = {(r.doc_id, r.verbatim) for r in decontaminate.benchmark_leaks(frame(spark, docs), items).collect()}
+    assert got == {(1, False), (2, False), (3, True), (4, False), (6, True)}
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
