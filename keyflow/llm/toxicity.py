@@ -9,7 +9,7 @@ features, so that a telling n-gram counts the same in a long and a short text.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import held_out, labelled_sample, read_table, texts
+from keyflow.llm.common import held_out, labelled_sample, read_table, texts, training_labels
 
 #: Bytes per n-gram, and the power of two of hashed n-grams.
 GRAM, BITS = 5, 20
@@ -111,7 +111,9 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> Toxici
     """Fit on at most ``limit`` documents of the training folds.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and
-    ``toxic`` (rows with another label than 0 or 1 are left out).
+    ``toxic`` (rows with another label than 0 or 1 are left out). The rarer
+    class gets up to half of the sample, so that its n-grams are seen often
+    enough; the bias is then set back to the classes' true shares.
     """
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +121,16 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> Toxici
             ids = [np.unique(gram_ids(text)).tobytes() for text in texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(ids, pa.binary())], ["y", "ids"])
 
-    sample = labelled_sample(docs, labels, "toxic", limit).mapInArrow(grams, "y int, ids binary").toArrow()
+    there = {0: 0, 1: 0} | {r.y: r["count"] for r in training_labels(labels, "toxic").groupBy("y").count().collect()}
+    toxic = min(there[1], max(limit // 2, limit - there[0]))
+    taken = {0: min(there[0], limit - toxic), 1: toxic}
+    sample = labelled_sample(docs, labels, "toxic", taken).mapInArrow(grams, "y int, ids binary").toArrow()
     pairs = zip(sample.column("y").to_pylist(), sample.column("ids").to_pylist(), strict=True)
     # in a fixed order, whichever task is done first
-    return fit((y, np.frombuffer(ids, np.uint32)) for y, ids in sorted(pairs))
+    model = fit((y, np.frombuffer(ids, np.uint32)) for y, ids in sorted(pairs))
+    if not (taken[0] and taken[1]):
+        return model
+    return replace(model, bias=model.bias + float(np.log(there[1] / taken[1]) - np.log(there[0] / taken[0])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:

@@ -94,6 +94,16 @@ def test_classifiers_on_held_out_texts(spark):
         assert 0 < np.max(model.score("x") if module is toxicity else model.score([quality.passages("x")])) < 1
 
 
+def test_rare_toxic_texts_are_learned(spark):
+    rng = random.Random(6)
+    toxic = {i for i in range(4000) if i % 80 == 0}
+    # a made-up insult
+    docs = frame(spark, [(i, prose(rng, 20) + (" zwurgle " if i in toxic else " ") + prose(rng, 20)) for i in range(4000)])
+    truth = spark.createDataFrame([(i, int(i in toxic)) for i in range(4000)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, truth, limit=400), "score")
+    assert {r.doc_id for r in scored.where("score >= 0.5").collect()} == toxic
+
+
 def test_leaks_with_other_values(spark):
     # questions made up for the test
     item = "Anna has 5 apples and gives 5 km of rope to the neighbour before Berta takes 12 apples away"
