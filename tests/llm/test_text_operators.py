@@ -96,7 +96,7 @@ def test_classifiers_on_held_out_texts(spark):
 
 def test_rare_toxic_texts_are_learned(spark):
     rng = random.Random(6)
-    toxic = {i for i in range(4000) if i % 80 == 0}
+    toxic = {i for i in range(4000) if i % 200 == 0}
     # a made-up insult
     docs = frame(spark, [(i, prose(rng, 20) + (" zwurgle " if i in toxic else " ") + prose(rng, 20)) for i in range(4000)])
     truth = spark.createDataFrame([(i, int(i in toxic)) for i in range(4000)], "doc_id long, toxic int")
