@@ -1,182 +1,192 @@
-"""Streaming jobs. Each ``*_stream`` function runs its query over the logs of
-``tables_dir`` until everything available is processed (``availableNow``),
-then returns the maintained or emitted result. Re-running resumes from the
-checkpoint and state under the shared state folder.
-
-Jobs that run on :class:`StreamJob` also take, instead of ``tables_dir``, a dict
-of log name and streaming DataFrame (from Kafka, for example); ``state_dir`` then
-has to be given.
-
-Per-batch logic reuses the batch operators: a batch's new records are
-aggregated, then merged with the previous state (sums for counts and
-revenue, set unions for distinct words, greatest offset for latest values).
-
-Windows and lookups depend on the order of a whole log partition and on the
-table's state at a past time, which the files of one micro-batch cannot tell.
-Those jobs append the few columns they need in each micro-batch and settle what
-is final once the available input is read. With ``end_of_input`` (the default)
-that is everything a batch job would return; without it, rows that a lagging
-log partition or table log could still change are held back for a later run.
+"""Streaming jobs. Each one reads the logs of ``tables_dir`` until everything
+available is processed, then returns its result. Running it again goes on from
+its checkpoint under the shared state folder and reads only new records.
+
+Instead of a folder, the jobs also take a dict of log name and streaming
+DataFrame (from Kafka, for example); ``state_dir`` then has to be given.
+
+* Totals, latest values and joins of tables are Spark's own streaming
+  aggregates. Each micro-batch writes the rows of the keys that changed.
+* Final windows, and lookups in a changing table, wait in streaming state until
+  every log partition has passed them (see :mod:`keyflow.streaming.holding`).
+  With ``end_of_input`` (the default) nothing more is waited for once the
+  available input is read, so the result is that of the batch job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.jsoncodec import accepted, decode_greetings, decode_orders, rejected
 from keyflow.functions.text import upper_full
 from keyflow.functions.timefn import truncate_to_millis
 from keyflow.operators import windows as W
-from keyflow.operators.aggregates import distinct_values, revenue_by
+from keyflow.operators.aggregates import count_by, distinct_values
 from keyflow.operators.joins import asof_lookup
 from keyflow.operators.quality import MAX_VALUE_BYTES, error_route, oversize
-from keyflow.operators.routing import split_branches
-from keyflow.operators.tables import latest_by_key, table_filter, validity_intervals
+from keyflow.operators.tables import validity_intervals
 from keyflow.plans import greetings as G
 from keyflow.plans import orders as O
 from keyflow.plans import words
+from keyflow.plans.alphabet import JOIN_COLUMNS, JOIN_WINDOW_MS
 from keyflow.plans.common import ALPHABET_LOG, GREETING_LOG, ORDER_LOG, STORE_LOG, WORD_LOG
-from keyflow.plans.stores import latest_from_updates, store_intervals, updates_from_log
-from keyflow.schemas import RECORD_ID, STORE_FIELDS
+from keyflow.plans.stores import latest_from_updates, store_intervals, store_snapshot_table, updates_from_log
+from keyflow.schemas import AMOUNT, ORDER_TYPES, RECORD_ID, STORE_FIELDS, TOTAL
 from keyflow.session import table_path
+from keyflow.sources.logs import read_log_stream
+from keyflow.streaming.holding import Clock, RunningWindows
 from keyflow.streaming.runner import StreamJob, job_folder
 
-
-def _src(df: DataFrame, tag: str) -> DataFrame:
-    return df.where(F.col("_src") == tag).drop("_src")
-
-
-def _run(spark, name, tables_dir: str | dict, logs: dict, process, state_dir, max_files) -> StreamJob:
-    given = isinstance(tables_dir, dict)
-    sources = {tag: tables_dir[log] if given else table_path(tables_dir, log) for tag, log in logs.items()}
-    job = StreamJob(spark, name, sources, process, state_dir, max_files)
-    job.run()
-    return job
-
-
-def _merge_sum(prev: DataFrame | None, new: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    if prev is None:
-        return new
-    both = prev.unionByName(new)
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-
-
-def _latest(prev: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
-    """Latest record per key over the previous ones and the new ones, deletes
-    (null ``value``) included, as an older record may still arrive."""
-    both = new if prev is None else prev.unionByName(new)
-    return latest_by_key(both, key=key, order=["offset", "partition"], with_deletes=True)
+#: Log order of a record among those of its key.
+ORDER = "struct(offset, partition)"
 
 
 # ---------------------------------------------------------------------------
 # Words
 
 
-def word_count_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
-    """Per-key word counts maintained as the word log streams in."""
+def _keyed(records: DataFrame) -> DataFrame:
+    return records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
-    def process(spark, rows, state, batch_id):
-        new = rows.where(F.col("key").isNotNull() & F.col("value").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
-        return {"result": _merge_sum(state.get("result"), new, ["key"], ["count"])}
 
-    job = _run(spark, "word_count", tables_dir, {"w": WORD_LOG}, process, state_dir, max_files_per_trigger)
-    return job.result()
+def word_count_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Per-key word counts maintained as the word log streams in."""
+    job = StreamJob(spark, "word_count", tables_dir, {"w": WORD_LOG}, state_dir, max_files_per_trigger)
+    return job.maintain(count_by(_keyed(job.records("w")), ["key"]), ["key"])
 
 
 def word_distinct_aggregate_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Sorted distinct words and record count per key, maintained."""
-
-    def process(spark, rows, state, batch_id):
-        new = distinct_values(rows.where(F.col("key").isNotNull() & F.col("value").isNotNull()))
-        prev = state.get("result")
-        if prev is not None:
-            new = prev.unionByName(new).groupBy("key").agg(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words"),
-                F.sum("running_count").alias("running_count"),
-            )
-        return {"result": new}
-
-    job = _run(spark, "word_distinct_aggregate", tables_dir, {"w": WORD_LOG}, process, state_dir, max_files_per_trigger)
-    return job.result()
+    job = StreamJob(spark, "word_distinct_aggregate", tables_dir, {"w": WORD_LOG}, state_dir, max_files_per_trigger)
+    return job.maintain(distinct_values(_keyed(job.records("w"))), ["key"])
 
 
 def words_latest_upper_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Latest word per key if longer than two characters, upper-cased,
     maintained with deletes."""
-    from keyflow.plans.words import long_enough
-
-    def process(spark, rows, state, batch_id):
-        changes = table_filter(rows.where(F.col("key").isNotNull()), long_enough(F.col("value")))
-        live = _latest(state.get("live"), changes.select("key", "value", "offset", "partition"), "key")
-        return {"live": live, "result": live.where("value is not null").select("key", upper_full("value").alias("value"))}
-
-    job = _run(spark, "words_latest_upper", tables_dir, {"w": WORD_LOG}, process, state_dir, max_files_per_trigger)
-    return job.result()
+    job = StreamJob(spark, "words_latest_upper", tables_dir, {"w": WORD_LOG}, state_dir, max_files_per_trigger)
+    # copies of a record do not change which one is the latest
+    last = job.records("w", once=False).where("key is not null").groupBy("key").agg(F.max_by(F.struct("value"), F.expr(ORDER))["value"].alias("value"))
+    return job.maintain(last, ["key"]).where(words.long_enough(F.col("value"))).select("key", upper_full("value").alias("value"))
 
 
 # ---------------------------------------------------------------------------
 # Tables and table joins
 
 
-def store_latest_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
-    """Latest-store snapshot maintained as the store changelog streams in."""
+def _latest_if(condition: Column, *columns: str) -> Column:
+    """The columns of the latest record that meets the condition."""
+    return F.max_by(F.struct(*columns), F.when(condition, F.expr(ORDER)))
 
-    def process(spark, rows, state, batch_id):
-        ups = updates_from_log(rows)
-        cols = ["partition", "offset", "ts", "location_id", "op", *STORE_FIELDS]
-        prev = state.get("live")
-        both = ups.select(*cols) if prev is None else prev.select(*cols).unionByName(ups.select(*cols))
-        live = latest_by_key(
-            both.withColumn("value", F.when(F.col("op") == "upsert", F.lit(1))), key="location_id", order=["offset", "partition"], with_deletes=True
-        ).drop("value")
-        return {"live": live, "result": latest_from_updates(live)}
 
-    job = _run(spark, "store_latest", tables_dir, {"s": STORE_LOG}, process, state_dir, max_files_per_trigger)
-    return job.result()
+def store_latest_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Latest-store snapshot maintained as the store changelog streams in."""
+    job = StreamJob(spark, "store_latest", tables_dir, {"s": STORE_LOG}, state_dir, max_files_per_trigger)
+    updates = updates_from_log(job.records("s", once=False))
+    last = updates.groupBy("location_id").agg(F.max_by(F.struct("op", *STORE_FIELDS, F.col("ts").alias("updated_at")), F.expr(ORDER)).alias("s"))
+    return job.maintain(last.select("location_id", "s.*"), ["location_id"]).where("op = 'upsert'").drop("op")
 
 
 def alphabet_table_join_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Join of the word and alphabet tables maintained as both changelogs
     stream in; a delete on either side retracts the row."""
+    job = StreamJob(spark, "alphabet_table_join", tables_dir, {"w": WORD_LOG, "a": ALPHABET_LOG}, state_dir, max_files_per_trigger)
+    both = job.records("w", once=False).withColumn("src", F.lit("w")).unionByName(job.records("a", once=False).withColumn("src", F.lit("a")))
+    sides = {"word": F.col("src") == "w", "description": F.col("src") == "a"}
+    joined = both.where("key is not null").groupBy("key").agg(*[_latest_if(side, "value")["value"].alias(name) for name, side in sides.items()])
+    return job.maintain(joined, ["key"]).where("word is not null and description is not null")
 
-    def process(spark, rows, state, batch_id):
-        cols = ["key", "value", "offset", "partition"]
-        w = _latest(state.get("words"), _src(rows, "w").where(F.col("key").isNotNull()).select(*cols), "key")
-        a = _latest(state.get("alphabet"), _src(rows, "a").where(F.col("key").isNotNull()).select(*cols), "key")
-        known = [x.where("value is not null") for x in (w, a)]
-        result = known[0].select("key", F.col("value").alias("word")).join(known[1].select("key", F.col("value").alias("description")), "key")
-        return {"words": w, "alphabet": a, "result": result}
-
-    job = _run(spark, "alphabet_table_join", tables_dir, {"w": WORD_LOG, "a": ALPHABET_LOG}, process, state_dir, max_files_per_trigger)
-    return job.result()
 
-
-def _horizon(records: DataFrame, time: str, end_of_input: bool) -> Column:
-    """Greatest time of the records or, while more may come, the least of the
-    greatest times of their log partitions."""
-    tops = records.groupBy(*{"topic", "partition"} & {*records.columns}).agg(F.max(time).alias("t"))
-    return tops.select(F.max("t") if end_of_input else F.min("t")).scalar()
+def _table_time(history: DataFrame) -> Callable[[], int]:
+    """Time in ms up to which a table's changes are known: the least that the
+    partitions of its log have reached."""
+    tops = history.groupBy("partition").agg(F.max(F.unix_millis("ts")).alias("t"))
+    return lambda: tops.agg(F.coalesce(F.min("t"), F.lit(0))).first()[0]
 
 
 def alphabet_lookup_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
                            end_of_input: bool = True) -> DataFrame:
-    """Each word emitted once with the description its abbreviation had at
-    the word's time."""
+    """Each word emitted once with the description its abbreviation had at the
+    word's time. A word waits until the alphabet log has passed that time."""
+    job = StreamJob(spark, "alphabet_lookup", tables_dir, {"w": WORD_LOG, "a": ALPHABET_LOG}, state_dir, max_files_per_trigger)
+    history = job.part("table")
+    history.run(history.records("a").where("key is not null"), history.append("rows"))
+    table = history.rows(schema=history.records("a").schema)
+    iv = validity_intervals(table).where(~F.col("is_delete")).select(F.col("key").alias("_ikey"), "valid_from", "valid_to", F.col("value").alias("description"))
+
+    at = F.unix_millis("ts")
+    waiting = _keyed(job.records("w")).select(*RECORD_ID, "key", "value", F.unix_micros("ts").alias("ts_us"), at.alias("t_ms"), (at + 1).alias("due_ms"))
+
+    def look_up(rows: DataFrame, batch_id: int) -> None:
+        found = asof_lookup(rows.withColumn("at", F.timestamp_micros("ts_us")), iv, "key", "at")
+        job.write("rows", found.select("partition", "offset", "key", F.col("value").alias("word"), "description"), batch_id)
+
+    Clock(job, _table_time(table), overdue=True).run(waiting, look_up, end_of_input)
+    return job.rows()
+
+
+def alphabet_window_outer_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
+                                 end_of_input: bool = True) -> DataFrame:
+    """Outer 5 s window join of the word and alphabet streams.
+
+    No record is ever too late: the state holds both sides per key and 5 s of
+    time, and a record that arrives later replaces the rows of its group. Each
+    group also knows its neighbours' alphabet records and word times, so its own
+    rows follow from it alone. Without ``end_of_input``, unmatched records whose
+    window some log partition has not passed yet are held back.
+    """
+    job = StreamJob(spark, "alphabet_window_outer", tables_dir, {"w": WORD_LOG, "a": ALPHABET_LOG}, state_dir, max_files_per_trigger)
+    ms = F.unix_millis(truncate_to_millis("ts"))
+    own = F.floor(ms / JOIN_WINDOW_MS)
+    both = job.records("w", once=False).withColumn("src", F.lit("w")).unionByName(job.records("a", once=False).withColumn("src", F.lit("a")))
+    placed = _keyed(both).select("src", "key", F.explode(F.array(own - 1, own, own + 1)).alias("span"), own.alias("own"), ms.alias("ms"), "partition", "offset", "value")
+    record = F.struct("own", "ms", "partition", "offset", "value")
+    word, at_home = F.col("src") == "w", F.col("span") == F.col("own")
+    groups = placed.groupBy("key", "span").agg(
+        F.collect_set(F.when(word & at_home, record)).alias("words"),
+        F.collect_set(F.when(word & ~at_home, F.col("ms"))).alias("near"),
+        F.collect_set(F.when(~word, record)).alias("alphabet"),
+    )
+    table = job.maintain(groups, ["key", "span"])
+    return _outer_rows(table, None if end_of_input else _reached(table)).select(*JOIN_COLUMNS)
 
-    def process(spark, rows, state, batch_id):
-        known = rows.where(F.col("key").isNotNull())
-        return {"emit_table": _src(known, "a"), "emit_words": _src(known, "w").where(F.col("value").isNotNull())}
 
-    job = _run(spark, "alphabet_lookup", tables_dir, {"w": WORD_LOG, "a": ALPHABET_LOG}, process, state_dir, max_files_per_trigger)
-    table, w = job.emitted("table"), job.emitted("words")
-    iv = validity_intervals(table).where(~F.col("is_delete")).select(
-        F.col("key").alias("_ikey"), "valid_from", "valid_to", F.col("value").alias("description")
-    )
-    if not end_of_input:
-        w = w.where(F.col("ts") < _horizon(table, "ts", False))
-    out = asof_lookup(w, iv, "key", "ts").select("partition", "offset", "key", F.col("value").alias("word"), "description")
-    return job.append_final(out, ["partition", "offset"])
+def _reached(groups: DataFrame) -> Column:
+    """The least time that all log partitions of both sides have reached."""
+    sides = [groups.select(F.lit(side).alias("side"), F.explode(side).alias("r")) for side in ("words", "alphabet")]
+    return sides[0].union(sides[1]).groupBy("side", "r.partition").agg(F.max("r.ms").alias("t")).select(F.min("t")).scalar()
+
+
+def _outer_rows(groups: DataFrame, reached: Column | None) -> DataFrame:
+    """Pairs and unmatched records of each group of the outer join."""
+
+    def close(a: Column, b: Column) -> Column:
+        return F.abs(a - b) <= JOIN_WINDOW_MS
+
+    def row(w: Column | None, a: Column | None) -> Column:
+        ms = F.greatest((a if w is None else w)["ms"], (w if a is None else a)["ms"])
+        number, text = F.lit(None).cast("int"), F.lit(None).cast("string")
+        return F.struct(
+            (number if w is None else w["partition"]).alias("left_partition"), (number.cast("long") if w is None else w["offset"]).alias("left_offset"),
+            (number if a is None else a["partition"]).alias("right_partition"), (number.cast("long") if a is None else a["offset"]).alias("right_offset"),
+            (text if w is None else w["value"]).alias("word"), (text if a is None else a["value"]).alias("description"), ms.alias("ms"),
+        )
+
+    def of_word(w: Column) -> Column:
+        partners = F.filter("alphabet", lambda a: close(a["ms"], w["ms"]))
+        return F.when(F.size(partners) > 0, F.transform(partners, lambda a: row(w, a))).otherwise(F.array(row(w, None)))
+
+    def alone(a: Column) -> Column:
+        return (a["own"] == F.col("span")) & ~F.exists("words", lambda w: close(a["ms"], w["ms"])) & ~F.exists("near", lambda t: close(a["ms"], t))
+
+    rows = F.concat(F.flatten(F.transform("words", of_word)), F.transform(F.filter("alphabet", alone), lambda a: row(None, a)))
+    out = groups.select("key", F.inline(rows)).withColumn("ts", F.timestamp_millis("ms"))
+    if reached is None:
+        return out
+    return out.where((F.col("left_offset").isNotNull() & F.col("right_offset").isNotNull()) | (F.col("ms") + JOIN_WINDOW_MS < reached))
 
 
 # ---------------------------------------------------------------------------
@@ -185,74 +195,69 @@ def alphabet_lookup_stream(spark: SparkSession, tables_dir: str, state_dir: str
 
 def order_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Typed orders and quarantined rejects appended as the log grows."""
+    job = StreamJob(spark, "order_ingest", tables_dir, {"o": ORDER_LOG}, state_dir, max_files_per_trigger)
 
-    def process(spark, rows, state, batch_id):
-        dec = decode_orders(rows.drop("_src")).where(F.col("value").isNotNull())
-        return {
-            "emit_rows": accepted(dec).select(*O.ORDER_COLUMNS),
-            "emit_quarantine": rejected(dec).select("partition", "offset", "key", "value", "reason"),
-        }
-
-    job = _run(spark, "order_ingest", tables_dir, {"o": ORDER_LOG}, process, state_dir, max_files_per_trigger)
-    return job.emitted()
-
+    def ingest(rows: DataFrame, batch_id: int) -> None:
+        decoded = decode_orders(rows)
+        job.write("rows", O.typed(decoded).select(*O.ORDER_COLUMNS), batch_id)
+        job.write("quarantine", O.rejects(decoded), batch_id)
 
-def _new_orders(rows: DataFrame) -> DataFrame:
-    return O.typed(decode_orders(_src(rows, "o")))
+    job.run(job.records("o"), job.at_once(ingest))
+    return job.rows()
 
 
 def orders_store_totals_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """All-time order count and revenue per type and store, joined with the
-    current store, maintained as both logs stream in."""
-
-    def process(spark, rows, state, batch_id):
-        new = revenue_by(_new_orders(rows).where(F.col("location_id").isNotNull()), ["order_type", "location_id"])
-        totals = _merge_sum(state.get("totals"), new, ["order_type", "location_id"], ["order_count", "revenue"])
-        totals = totals.withColumn("revenue", F.col("revenue").cast("decimal(28,2)"))
-        ups = updates_from_log(_src(rows, "s"))
-        cols = ["partition", "offset", "ts", "location_id", "op", *STORE_FIELDS]
-        prev = state.get("stores")
-        both = ups.select(*cols) if prev is None else prev.select(*cols).unionByName(ups.select(*cols))
-        stores = latest_by_key(
-            both.withColumn("value", F.when(F.col("op") == "upsert", F.lit(1))), key="location_id", order=["offset", "partition"], with_deletes=True
-        ).drop("value")
-        result = totals.join(stores.where("op = 'upsert'").select("location_id", *STORE_FIELDS), "location_id").select(
-            "order_type", "location_id", "order_count", "revenue", *STORE_FIELDS
-        )
-        return {"totals": totals, "stores": stores, "result": result}
-
-    job = _run(spark, "orders_store_totals", tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, process, state_dir, max_files_per_trigger)
-    return job.result()
+    current store, maintained as both logs stream in: one state row per store
+    holds its totals and its latest record."""
+    job = StreamJob(spark, "orders_store_totals", tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, state_dir, max_files_per_trigger)
+    orders = O.typed(decode_orders(job.records("o"))).select("partition", "offset", "location_id", "order_type", "final_amount")
+    both = orders.unionByName(updates_from_log(job.records("s", once=False)).drop("ts"), allowMissingColumns=True)
+    of_type = {t: F.col("order_type") == t for t in ORDER_TYPES}
+    totals = [
+        F.struct(F.lit(t).alias("order_type"), F.count_if(is_t).alias("order_count"), F.sum(F.when(is_t, F.col("final_amount"))).cast(TOTAL).alias("revenue"))
+        for t, is_t in of_type.items()
+    ]
+    stores = both.where("location_id is not null").groupBy("location_id").agg(
+        F.array(*totals).alias("totals"), _latest_if(F.col("op").isNotNull(), "op", *STORE_FIELDS).alias("store")
+    )
+    known = job.maintain(stores, ["location_id"]).where("store.op = 'upsert'").select("location_id", F.inline("totals"), "store.*")
+    return known.where("order_count > 0").select("order_type", "location_id", "order_count", "revenue", *STORE_FIELDS)
 
 
-def _order_windows(spark, name, tables_dir, state_dir, max_files) -> tuple[StreamJob, DataFrame, DataFrame]:
-    """Run the stream, then group all orders read so far by window. Rejected
-    orders go to the job's output ``quarantine``."""
+def _store_history(job: StreamJob) -> DataFrame:
+    """Run the store log's part of a job: all store records read so far."""
+    history = job.part("stores")
+    updates = updates_from_log(history.records("s"))
+    history.run(updates, history.append("rows"))
+    return history.rows(schema=updates.schema)
 
-    def process(spark, rows, state, batch_id):
-        decoded = decode_orders(_src(rows, "o"))
-        return {
-            "emit_orders": O.with_event_time(O.typed(decoded)).select(*O.WINDOW_COLUMNS, "event_time", "event_ms"),
-            "emit_quarantine": O.rejects(decoded),
-            "emit_stores": updates_from_log(_src(rows, "s")),
-        }
 
-    job = _run(spark, name, tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, process, state_dir, max_files)
-    timed = W.with_stream_time(job.emitted("orders"), time_ms="event_ms", out="stream_ms")
-    return job, O.window_groups(W.tumbling(timed, O.WINDOW_MS, time_ms="event_ms")), job.emitted("stores")
+def _with_store(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    found = asof_lookup(totals, store_intervals(stores).where(~F.col("is_delete")), "location_id", "last_event_time")
+    return found.withColumns({"window_start": F.timestamp_millis("window_start_ms"), "window_end": F.timestamp_millis(F.col("window_start_ms") + O.WINDOW_MS)})
 
 
-def _with_store(totals: DataFrame, stores: DataFrame) -> DataFrame:
-    iv = store_intervals(stores).where(~F.col("is_delete"))
-    j = asof_lookup(totals, iv, "location_id", "last_event_time")
-    return j.withColumn("window_start", F.timestamp_millis("window_start_ms")).withColumn("window_end", F.timestamp_millis("window_end_ms"))
+def _timed_orders(job: StreamJob) -> DataFrame:
+    """Accepted orders of a job's log with event time ``t_ms`` and amount in cents."""
+    orders = O.with_event_time(O.typed(decode_orders(job.records("o"))))
+    return orders.select(*RECORD_ID, "order_type", "location_id", (F.col("final_amount") * 100).cast("long").alias("cents"), F.col("event_ms").alias("t_ms"))
 
 
 def orders_window_revenue_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
-    """Per-window order count and revenue with store details over all orders
-    read so far, with the exact no-grace rule; open windows included."""
-    _, groups, stores = _order_windows(spark, "orders_window_revenue", tables_dir, state_dir, max_files_per_trigger)
-    return _with_store(O.kept_windows(groups), stores).select(
+    """Per-window order count and revenue with store details, with the exact
+    no-grace rule; open windows included. Each micro-batch writes the windows
+    that its orders change. Rejected orders go to the output ``quarantine``."""
+    job = StreamJob(spark, "orders_window_revenue", tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, state_dir, max_files_per_trigger)
+    stores = _store_history(job)
+    keys = [("topic", "string"), ("partition", "int"), ("order_type", "string"), ("location_id", "string"), ("window_start_ms", "long")]
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*keys, ("order_count", "long"), ("cents", "long"), ("last_ms", "long")])
+    totals = _timed_orders(job).groupBy("topic", "partition").transformWithStateInPandas(RunningWindows(O.WINDOW_MS), schema, "Update", "None")
+    by_partition = job.maintain(totals, [name for name, _ in keys])
+    windows = by_partition.groupBy("order_type", "location_id", "window_start_ms").agg(
+        F.sum("order_count").alias("order_count"), (F.sum(F.col("cents").cast(TOTAL)) / 100).cast(TOTAL).alias("revenue"), F.timestamp_millis(F.max("last_ms")).alias("last_event_time")
+    )
+    return _with_store(windows.where("order_count > 0"), stores).select(
         "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", *STORE_FIELDS
     )
 
@@ -261,12 +266,57 @@ def orders_window_count_stream(spark: SparkSession, tables_dir: str, state_dir:
                                end_of_input: bool = True) -> DataFrame:
     """Final per-window order counts with the store as of the window's last
     order, each closed window emitted once."""
-    job, groups, stores = _order_windows(spark, "orders_window_count", tables_dir, state_dir, max_files_per_trigger)
-    closed = O.kept_windows(groups).where(F.col("window_end_ms") <= _horizon(job.emitted("orders"), "event_ms", end_of_input))
-    if not end_of_input:
-        closed = closed.where(F.col("last_event_time") < _horizon(stores, "ts", False))
-    out = _with_store(closed, stores).select("order_type", "location_id", "window_start", "window_end", "order_count", *STORE_FIELDS)
-    return job.append_final(out, ["order_type", "location_id", "window_start"])
+    job = StreamJob(spark, "orders_window_count", tables_dir, {"o": ORDER_LOG, "s": STORE_LOG}, state_dir, max_files_per_trigger)
+    stores = _store_history(job)
+    orders = W.tumbling(_timed_orders(job), O.WINDOW_MS).withColumn("due_ms", F.col("window_end_ms"))
+
+    def close(rows: DataFrame, batch_id: int) -> None:
+        kept = W.drop_late(rows).where("location_id is not null").groupBy("order_type", "location_id", "window_start_ms")
+        totals = kept.agg(F.count(F.lit(1)).alias("order_count"), F.timestamp_millis(F.max("t_ms")).alias("last_event_time"))
+        job.write("rows", _with_store(totals, stores).select("order_type", "location_id", "window_start", "window_end", "order_count", *STORE_FIELDS), batch_id)
+
+    Clock(job, _table_time(stores), shared=True).run(orders, close, end_of_input)
+    return job.rows()
+
+
+def orders_global_store_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Each order looked up once, as it streams in, in the latest store
+    snapshot. The snapshot is read anew in every micro-batch, so a store's change
+    or delete shows in the orders that follow it."""
+    job = StreamJob(spark, "orders_global_store", tables_dir, {"o": ORDER_LOG}, state_dir, max_files_per_trigger)
+
+    def look_up(rows: DataFrame, batch_id: int) -> None:
+        found = O.typed(decode_orders(rows)).join(store_snapshot_table(spark, tables_dir), F.col("location_id") == F.col("_skey"))
+        job.write("rows", found.select("partition", "offset", "location_id", "final_amount", *STORE_FIELDS), batch_id)
+
+    job.run(job.records("o"), job.at_once(look_up))
+    return job.rows()
+
+
+def orders_inflight_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Orders and amount per order type that passed through a running stream.
+
+    The orders pass on unchanged to the output ``orders``. They are counted while
+    they are written, and each micro-batch appends its counts to the output
+    ``counts``, where they can be read while the stream runs; the result adds
+    them up.
+    """
+    job = StreamJob(spark, "orders_inflight", tables_dir, {"o": ORDER_LOG}, state_dir, max_files_per_trigger)
+    metrics = {f"{kind}_{t}": (kind, F.col("order_type") == t) for t in ORDER_TYPES for kind in ("orders", "amount")}
+
+    def measure(kind: str, is_t: Column) -> Column:
+        return F.count_if(is_t) if kind == "orders" else F.coalesce(F.sum(F.when(is_t, F.col("final_amount"))).cast(TOTAL), F.lit(0).cast(TOTAL))
+
+    def count(rows: DataFrame, batch_id: int) -> None:
+        orders, seen = O.typed(decode_orders(rows)).select(*O.ORDER_COLUMNS), Observation(f"orders_in_flight_{batch_id}")
+        passing = orders.observe(seen, *[measure(*m).alias(name) for name, m in metrics.items()])
+        if not job.write("orders", passing, batch_id):  # written before a stop, perhaps without its counts
+            passing.write.format("noop").mode("append").save()
+        found = [(t, seen.get[f"orders_{t}"], seen.get[f"amount_{t}"]) for t in ORDER_TYPES]
+        job.write("counts", spark.createDataFrame(found, "order_type string, orders long, amount decimal(28,2)").where("orders > 0"), batch_id)
+
+    job.run(job.records("o"), job.at_once(count))
+    return job.rows("counts").groupBy("order_type").agg(F.sum("orders").alias("orders"), F.sum("amount").cast(TOTAL).alias("amount"))
 
 
 # ---------------------------------------------------------------------------
@@ -275,69 +325,85 @@ def orders_window_count_stream(spark: SparkSession, tables_dir: str, state_dir:
 
 def greetings_stream(spark: SparkSession, tables_dir: str, budget: int | None = None, stop_on_fatal: bool = False,
                      state_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
-    """The greetings job as a stream. Decode failures are counted across
-    batches and restarts; with a finite ``budget`` the query stops in the
-    batch where the total exceeds it."""
-
-    def process(spark, rows, state, batch_id):
-        dec = decode_greetings(rows.drop("_src")).where(F.col("value").isNotNull())
-        bad = rejected(dec)
-        count = bad.agg(F.count(F.lit(1)).alias("rejected"))
-        prev = state.get("budget")
-        total = count if prev is None else count.unionByName(prev).agg(F.sum("rejected").alias("rejected"))
-        good = accepted(dec).where(F.col("topic").isin(G.ENGLISH, G.SPANISH)).select(*G.GREETING_COLUMNS)
-        routed = good.withColumn("route", error_route(F.col("message")))
-        if budget is not None and total.first()[0] > budget:
+    """The greetings job as a stream. The quarantine holds the decode failures of
+    all micro-batches; with a finite ``budget`` the query stops in the one where
+    their number exceeds it, also after restarts."""
+    job = StreamJob(spark, "greetings", tables_dir, {"g": GREETING_LOG}, state_dir, max_files_per_trigger)
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        decoded = decode_greetings(rows)
+        bad = rejected(decoded).select("topic", "partition", "offset", "key", "value", "reason")
+        if budget is not None and job.before("quarantine", batch_id, bad.schema).union(bad).limit(budget + 1).count() > budget:
             raise RuntimeError(f"more than {budget} greeting records failed to decode")
-        if stop_on_fatal and routed.where(F.col("route") == "fatal").limit(1).count() > 0:
+        good = accepted(decoded).where(F.col("topic").isin(G.ENGLISH, G.SPANISH)).select(*G.GREETING_COLUMNS)
+        routed = good.withColumn("route", error_route(F.col("message")))
+        if stop_on_fatal and not routed.where("route = 'fatal'").isEmpty():
             raise RuntimeError("a greeting has no message")
-        ok = G.upper_value(routed.where(F.col("route") == "ok"))
-        cols = [F.lit(G.OUTPUT_TOPIC).alias("topic"), F.col("topic").alias("source_topic"), "partition", "offset", "key", "value"]
-        return {
-            "budget": total,
-            "emit_rows": ok.where(~oversize(F.col("value"), MAX_VALUE_BYTES)).select(*cols),
-            "emit_sink_rejects": ok.where(oversize(F.col("value"), MAX_VALUE_BYTES)).select(*cols),
-            "emit_diverted": routed.where(F.col("route") != "ok"),
-            "emit_quarantine": bad.select("topic", "partition", "offset", "key", "value", "reason"),
-        }
+        ok = G.upper_value(routed.where("route = 'ok'"))
+        out = ok.select(F.lit(G.OUTPUT_TOPIC).alias("topic"), F.col("topic").alias("source_topic"), "partition", "offset", "key", "value")
+        too_large = oversize(F.col("value"), MAX_VALUE_BYTES)
+        job.write("rows", out.where(~too_large), batch_id)
+        job.write("sink_rejects", out.where(too_large), batch_id)
+        job.write("diverted", routed.where("route <> 'ok'"), batch_id)
+        job.write("quarantine", bad, batch_id)
 
-    job = _run(spark, "greetings", tables_dir, {"g": GREETING_LOG}, process, state_dir, max_files_per_trigger)
-    return job.emitted()
+    job.run(job.records("g"), job.at_once(process))
+    return job.rows()
 
 
 # ---------------------------------------------------------------------------
 # Word windows
 
 
-def _word_windows_stream(spark, tables_dir, name, count, state_dir, max_files, end_of_input, inclusive=False) -> DataFrame:
-    """Closed windows of ``count``, a function of the timed words, each once."""
+def _word_windows(job: StreamJob, assign: Callable[[DataFrame], DataFrame], end_of_input: bool, count: Callable[[DataFrame], DataFrame] | None = None, round_ms: int = 1) -> DataFrame:
+    """Final counts of the windows that ``assign`` puts the timed words in, one
+    row per word and window, which falls due at ``window_end_ms``."""
+    timed = _keyed(job.records("w")).select(*RECORD_ID, "key", F.unix_millis(truncate_to_millis("ts")).alias("t_ms"))
+    clock = Clock(job, round_ms=round_ms)
 
-    def process(spark, rows, state, batch_id):
-        known = rows.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        return {"emit_words": known.select(*RECORD_ID, "key", F.unix_millis(truncate_to_millis("ts")).alias("t_ms"))}
+    def close(rows: DataFrame, batch_id: int) -> None:
+        if count:
+            counts = count(rows).where(F.col("window_end_ms") < clock.until())
+        else:
+            counts = count_by(W.drop_late(rows), ["key", "window_start_ms", "window_end_ms"])
+        job.write("rows", W.with_window_bounds(counts, words.LOCAL_ZONE).select("key", "window_start", "window_end", "window_start_local", "window_end_local", "count"), batch_id)
 
-    job = _run(spark, name, tables_dir, {"w": WORD_LOG}, process, state_dir, max_files)
-    seen = job.emitted("words")
-    out = words.closed_windows(count(W.with_stream_time(seen)), _horizon(seen, "t_ms", end_of_input), inclusive)
-    return job.append_final(out, ["key", "window_start", "window_end"])
+    clock.run(assign(timed).withColumn("due_ms", F.col("window_end_ms")), close, end_of_input)
+    return job.rows()
 
 
 def word_window_tumbling_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
                                 end_of_input: bool = True) -> DataFrame:
     """Final 5 s tumbling word counts, each closed window emitted once."""
-    return _word_windows_stream(spark, tables_dir, "word_window_tumbling", words.tumbling_counts, state_dir, max_files_per_trigger, end_of_input)
+    job = StreamJob(spark, "word_window_tumbling", tables_dir, {"w": WORD_LOG}, state_dir, max_files_per_trigger)
+    return _word_windows(job, lambda r: W.tumbling(r, words.WINDOW_MS), end_of_input)
 
 
 def word_window_hopping_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
                                end_of_input: bool = True) -> DataFrame:
     """Final 5 s by 3 s hopping word counts, each closed window emitted once."""
-    return _word_windows_stream(spark, tables_dir, "word_window_hopping", words.hopping_counts, state_dir, max_files_per_trigger, end_of_input)
+    job = StreamJob(spark, "word_window_hopping", tables_dir, {"w": WORD_LOG}, state_dir, max_files_per_trigger)
+    return _word_windows(job, lambda r: W.hopping(r, words.WINDOW_MS, words.HOP_MS), end_of_input)
 
 
 def word_window_sliding_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger=None,
                                end_of_input: bool = True) -> DataFrame:
-    """Final word counts over data-aligned sliding 5 s windows, each once."""
-    return _word_windows_stream(spark, tables_dir, "word_window_sliding", words.sliding_counts, state_dir, max_files_per_trigger, end_of_input, inclusive=True)
+    """Final word counts over data-aligned sliding 5 s windows, each once.
+
+    A word is held once per minute in which a window that concerns it may end,
+    and that minute's windows are counted when the clock has passed it."""
+    job = StreamJob(spark, "word_window_sliding", tables_dir, {"w": WORD_LOG}, state_dir, max_files_per_trigger)
+    minute = 60_000
+
+    def by_minute(timed: DataFrame) -> DataFrame:
+        minutes = F.array_distinct(F.array(F.floor(F.col("t_ms") / minute), F.floor((F.col("t_ms") + words.WINDOW_MS + 1) / minute)))
+        return timed.withColumn("minute", F.explode(minutes)).withColumn("window_end_ms", (F.col("minute") + 1) * minute)
+
+    def count(rows: DataFrame) -> DataFrame:
+        counts = W.sliding_counts(rows.withColumn("key", F.struct("key", "minute")), words.WINDOW_MS)
+        return counts.where(F.floor(F.col("window_end_ms") / minute) == F.col("key.minute")).withColumn("key", F.col("key.key"))
+
+    return _word_windows(job, by_minute, end_of_input, count, round_ms=minute)
 
 
 # ---------------------------------------------------------------------------
@@ -353,9 +419,6 @@ def orders_window_count_watermark(spark: SparkSession, tables_dir: str, state_di
     drops. Windows are emitted in append mode once the watermark passes
     their end; the result joins them with the latest store snapshot.
     """
-    from keyflow.plans.stores import store_snapshot_table
-    from keyflow.sources.logs import read_log_stream
-
     folder = job_folder(spark, "orders_window_count_watermark", [table_path(tables_dir, ORDER_LOG)], state_dir)
     raw = read_log_stream(spark, table_path(tables_dir, ORDER_LOG), max_files_per_trigger=max_files_per_trigger)
     typed_ = O.with_event_time(O.typed(decode_orders(raw))).where(F.col("location_id").isNotNull())
@@ -372,43 +435,3 @@ def orders_window_count_watermark(spark: SparkSession, tables_dir: str, state_di
     q.awaitTermination()
     emitted = spark.read.schema(counts.schema).parquet(out)
     return emitted.join(store_snapshot_table(spark, tables_dir), F.col("location_id") == F.col("_skey")).drop("_skey")
-
-
-def alphabet_window_outer_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                                 delay: str = "1 hour", max_files_per_trigger=None) -> DataFrame:
-    """Outer 5 s window join of the word and alphabet streams on Spark's
-    stream-stream join. Matched pairs are emitted as found; an unmatched
-    record once the watermark (greatest time seen minus ``delay``) has
-    passed its window. Records later than ``delay`` are dropped by the
-    engine, so ``delay`` must cover the streams' disorder."""
-    from keyflow.plans.alphabet import JOIN_COLUMNS, JOIN_WINDOW_MS
-    from keyflow.sources.logs import read_log_stream
-
-    wpath, apath = table_path(tables_dir, WORD_LOG), table_path(tables_dir, ALPHABET_LOG)
-    folder = job_folder(spark, "alphabet_window_outer", [wpath, apath], state_dir)
-    left = (
-        read_log_stream(spark, wpath, max_files_per_trigger=max_files_per_trigger)
-        .where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        .select(F.col("key").alias("_lkey"), F.col("partition").alias("left_partition"), F.col("offset").alias("left_offset"),
-                F.col("value").alias("word"), truncate_to_millis("ts").alias("_lts"))
-        .withWatermark("_lts", delay)
-        .dropDuplicatesWithinWatermark(["left_partition", "left_offset"])
-    )
-    right = (
-        read_log_stream(spark, apath, max_files_per_trigger=max_files_per_trigger)
-        .where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        .select(F.col("key").alias("_rkey"), F.col("partition").alias("right_partition"), F.col("offset").alias("right_offset"),
-                F.col("value").alias("description"), truncate_to_millis("ts").alias("_rts"))
-        .withWatermark("_rts", delay)
-    )
-    within = F.expr(f"INTERVAL {JOIN_WINDOW_MS // 1000} SECONDS")
-    cond = (F.col("_lkey") == F.col("_rkey")) & (F.col("_rts") >= F.col("_lts") - within) & (F.col("_rts") <= F.col("_lts") + within)
-    joined = left.join(right, cond, "full_outer").select(
-        F.coalesce("_lkey", "_rkey").alias("key"), "left_partition", "left_offset", "right_partition", "right_offset",
-        "word", "description", F.greatest("_lts", "_rts").alias("ts"),
-    )
-    out = f"{folder}/emitted"
-    q = (joined.writeStream.outputMode("append").format("parquet").option("path", out)
-         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(joined.schema).parquet(out).select(*JOIN_COLUMNS)

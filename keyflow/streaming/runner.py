@@ -1,69 +1,35 @@
-"""Micro-batch runner with versioned state.
+"""Running a streaming query and keeping what its micro-batches write.
 
-Layout under a job's state folder::
+Everything a query remembers (record ids seen, totals, held records) is in
+Spark's own state under the query's checkpoint. The sink only writes results::
 
-    checkpoint/            Spark's offset and commit log
-    state/v=<run>/<t>/     state table t after a micro-batch
-    state/v=<run>/_DONE    marker: every table of that version is written
-    emitted/<n>/batch=<run>/ rows appended to output n
+    checkpoint/               Spark's offsets, commits and operator state
+    <output>/<batch>-<id>/    rows that a micro-batch wrote to an output
 
-``<run>`` is the micro-batch's number with a random suffix. A micro-batch that
-is repeated writes to folders of its own, and only complete ones are read.
-
-Copies of a record are removed by its id with Spark's own deduplication state,
-which lives in the checkpoint. Files may therefore arrive in any order. That
-state has an entry per record and grows with the log; sessions that run such
-jobs for long should keep it in RocksDB (see ``keyflow.session``).
+A micro-batch may be repeated after a stop. Its folder counts once Spark has
+marked it complete, and a complete one is never written again, so every row is
+there once. An output is read in one of two ways: :meth:`StreamJob.rows` gives
+all rows, :meth:`StreamJob.table` the latest row of each key, for queries that
+write a key's new row whenever it changes.
 """
 
 from __future__ import annotations
 
+import copy
 import hashlib
-import os
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from keyflow.operators.tables import latest_by_key
 from keyflow.schemas import RECORD_ID
-from keyflow.session import state_root
+from keyflow.session import state_root, table_path
 from keyflow.sources.files import fs_path
 from keyflow.sources.logs import read_log_stream
 
-ProcessFn = Callable[[SparkSession, DataFrame, dict, int], dict]
-
-
-def _fs(spark: SparkSession, path: str):
-    return fs_path(spark, path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def _new_version(number: int) -> str:
-    return f"{number}-{uuid.uuid4().hex}"
-
-
-def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Number and name of the complete versions, in order."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return {}
-    out = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_DONE")):
-            out[int(name[2:].split("-")[0])] = name[2:]
-    return dict(sorted(out.items()))
-
 
 def job_folder(spark: SparkSession, job: str, inputs: list[str | DataFrame], state_dir: str | None = None) -> str:
     """State folder of a job over given inputs, under the shared state root."""
@@ -75,114 +41,121 @@ def job_folder(spark: SparkSession, job: str, inputs: list[str | DataFrame], sta
     return f"{state_root(spark)}/keyflow/{job}/{tag}"
 
 
-class StreamJob:
-    """Runs ``process`` on each micro-batch of one or more tagged log streams.
+def _drain(rows: DataFrame) -> None:
+    """Compute all rows of a micro-batch: Spark has to update its state also for
+    one that was written before a stop."""
+    rows.write.format("noop").mode("append").save()
+
 
-    A source is the path of a parquet log or a streaming DataFrame with the
-    columns of a log, such as :func:`keyflow.sources.logs.read_kafka` gives.
+class StreamJob:
+    """A streaming query over one or more logs, and its outputs.
 
-    ``process(spark, new_rows, state, batch_id)`` receives the batch's new
-    records (without copies, with a ``_src`` tag column) and the previous state
-    tables by name (missing on the first batch). It returns the new state
-    tables; tables named ``emit_<name>`` are appended to the emitted output
-    ``<name>`` instead.
+    ``tables_dir`` is a folder of logs, or a dict of log name and streaming
+    DataFrame with the columns of a log (such as
+    :func:`keyflow.sources.logs.read_kafka` gives). ``logs`` gives each log that
+    the job reads a short tag.
     """
 
-    def __init__(self, spark: SparkSession, name: str, sources: dict[str, str | DataFrame], process: ProcessFn,
+    def __init__(self, spark: SparkSession, name: str, tables_dir: str | dict, logs: dict[str, str],
                  state_dir: str | None = None, max_files_per_trigger: int | None = None):
         self.spark = spark
         self.name = name
-        self.sources = sources
-        self.process = process
-        self.folder = job_folder(spark, name, list(sources.values()), state_dir)
+        given = isinstance(tables_dir, dict)
+        self.sources = {tag: tables_dir[log] if given else table_path(tables_dir, log) for tag, log in logs.items()}
+        self.folder = job_folder(spark, name, list(self.sources.values()), state_dir)
         self.max_files = max_files_per_trigger
 
-    # -- state ------------------------------------------------------------
-    def _state_at(self, version: str | None) -> dict[str, DataFrame]:
-        if version is None:
-            return {}
-        base = f"{self.folder}/state/v={version}"
-        fs, p = _fs(self.spark, base)
-        out = {}
-        for st in fs.listStatus(p):
-            if st.isDirectory():
-                out[st.getPath().getName()] = self.spark.read.parquet(st.getPath().toString())
-        return out
-
-    def latest_state(self, before: int | None = None) -> dict[str, DataFrame]:
-        vs = [v for n, v in _versions(self.spark, f"{self.folder}/state").items() if before is None or n < before]
-        return self._state_at(vs[-1] if vs else None)
-
-    def emitted(self, name: str = "rows") -> DataFrame | None:
-        """Everything appended to output ``name`` by committed batches."""
-        path = f"{self.folder}/emitted/{name}"
-        if not _exists(self.spark, path):
-            return None
-        done = [*_versions(self.spark, f"{self.folder}/state").values()]
-        df = self.spark.read.parquet(path)
-        return df.where(F.col("batch").isin(done)).drop("batch")
-
-    # -- batches ----------------------------------------------------------
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        if batch_id in _versions(spark, f"{self.folder}/state"):
-            # written before a stop, but not yet noted by Spark, which still has to see the rows
-            batch.write.format("noop").mode("append").save()
-            return
-        prev = self.latest_state(before=batch_id)
-        batch = batch.persist()
-        try:
-            tables = self.process(spark, batch, prev, batch_id)
-            version = _new_version(batch_id)
-            base = f"{self.folder}/state/v={version}"
-            for name in [n for n in tables if n.startswith("emit_")]:
-                tables.pop(name).write.parquet(f"{self.folder}/emitted/{name[5:]}/batch={version}")
-            for name, df in tables.items():
-                df.write.parquet(f"{base}/{name}")
-            fs, path = _fs(spark, base)
-            fs.mkdirs(path)
-            _touch(spark, f"{base}/_DONE")
-        finally:
-            batch.unpersist()
-
-    def stream(self) -> DataFrame:
-        parts = []
-        for tag, source in self.sources.items():
-            if isinstance(source, str):
-                source = read_log_stream(self.spark, source, max_files_per_trigger=self.max_files)
-            parts.append(source.withColumn("_src", F.lit(tag)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.dropDuplicates(["_src", *RECORD_ID])
-
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        """Start the query; with ``available_now`` process what is there and
-        return once done, else return the running query."""
-        writer = (
-            self.stream().writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .queryName(f"{self.name}_{os.path.basename(self.folder)}")
-        )
-        if available_now:
-            q = writer.trigger(availableNow=True).start()
-            q.awaitTermination()
-            return q
-        return writer.trigger(processingTime=processing_time or "10 seconds").start()
-
-    def append_final(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Append the rows whose ``keys`` were never appended before, and return
-        all of them. A run that stopped while writing is not read."""
-        folder = f"{self.folder}/final"
-        runs = _versions(self.spark, folder)
-        done = self.spark.read.schema(rows.schema).parquet(*[f"{folder}/v={v}/rows" for v in runs.values()]) if runs else None
-        path = f"{folder}/v={_new_version(max(runs, default=-1) + 1)}"
-        fresh = rows if done is None else rows.join(done.select(*keys), keys, "left_anti").select(rows.columns)
-        fresh.write.parquet(f"{path}/rows")
-        _touch(self.spark, f"{path}/_DONE")
-        written = self.spark.read.schema(rows.schema).parquet(f"{path}/rows")
-        return written if done is None else done.unionByName(written)
-
-    def result(self, name: str = "result") -> DataFrame | None:
-        """The maintained table ``name`` of the newest committed version."""
-        return self.latest_state().get(name)
+    def part(self, name: str) -> StreamJob:
+        """A query of its own over the same logs, which keeps its checkpoint and
+        outputs below this job's folder."""
+        part = copy.copy(self)
+        part.name, part.folder = f"{self.name}_{name}", f"{self.folder}/{name}"
+        return part
+
+    def records(self, tag: str, once: bool = True) -> DataFrame:
+        """The log ``tag`` as a stream. With ``once``, copies of a record are
+        removed by its id, in whichever micro-batches they arrive."""
+        source = self.sources[tag]
+        if isinstance(source, str):
+            source = read_log_stream(self.spark, source, max_files_per_trigger=self.max_files)
+        return source.dropDuplicates(RECORD_ID) if once else source
+
+    def run(self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append", trigger: dict | None = None):
+        """Call ``process(rows, batch_id)`` for each micro-batch of ``stream``
+        until all available input is read; with ``trigger`` (such as
+        ``{"processingTime": "10 seconds"}``) return the running query."""
+        writer = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", f"{self.folder}/checkpoint")
+        query = writer.trigger(**(trigger or {"availableNow": True})).start()
+        if trigger is None:
+            query.awaitTermination()
+        return query
+
+    @staticmethod
+    def at_once(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        """``process`` with several outputs, which share one computation of the rows."""
+
+        def run(rows: DataFrame, batch_id: int) -> None:
+            rows = rows.persist()
+            try:
+                process(rows, batch_id)
+                _drain(rows)
+            finally:
+                rows.unpersist()
+
+        return run
+
+    def write(self, output: str, rows: DataFrame, batch_id: int) -> bool:
+        """Write a micro-batch's rows to an output; false if they are there
+        from an earlier attempt."""
+        if self._complete(output, str(batch_id)):
+            return False
+        rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(f"{self.folder}/{output}/{batch_id}-{uuid.uuid4().hex}")
+        return True
+
+    def append(self, output: str) -> Callable[[DataFrame, int], None]:
+        """A ``process`` function that writes all rows to one output."""
+
+        def run(rows: DataFrame, batch_id: int) -> None:
+            if not self.write(output, rows, batch_id):
+                _drain(rows)
+
+        return run
+
+    def _complete(self, output: str, batch: str = "*") -> dict[str, str]:
+        """Complete folder of each micro-batch of an output."""
+        fs, found = fs_path(self.spark, f"{self.folder}/{output}/{batch}-*/_SUCCESS")
+        folders = [x.getPath().getParent() for x in fs.globStatus(found) or []]
+        return {p.getName().split("-")[0]: p.toString() for p in folders}
+
+    def _written(self, output: str, schema: T.StructType | None = None) -> DataFrame:
+        folders = sorted(self._complete(output).values())
+        if folders:
+            return self.spark.read.parquet(*folders)
+        return self.spark.createDataFrame([], T.StructType([*(schema or T.StructType()).fields, T.StructField("_batch", T.LongType())]))
+
+    def rows(self, output: str = "rows", schema: T.StructType | None = None) -> DataFrame:
+        """Every row written to an output; ``schema`` is that of an output to
+        which nothing was written yet."""
+        return self._written(output, schema).drop("_batch")
+
+    def before(self, output: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The rows that earlier micro-batches wrote to an output."""
+        return self._written(output, schema).where(F.col("_batch") < batch_id).drop("_batch")
+
+    def newest(self, output: str, schema: str) -> DataFrame:
+        """The rows that the newest micro-batch wrote to an output."""
+        folders = self._complete(output)
+        last = max(folders, key=int, default=None)
+        return self.spark.read.schema(schema).parquet(folders[last]) if last else self.spark.createDataFrame([], schema)
+
+    def table(self, keys: list[str], output: str = "result", schema: T.StructType | None = None) -> DataFrame:
+        """The latest row of each key."""
+        written = self._written(output, schema)
+        keyed = written.select(F.struct(*keys).alias("_key"), F.struct(*written.columns).alias("_row"), "_batch")
+        return latest_by_key(keyed, "_key", ["_batch"], "_row").select("_row.*").drop("_batch")
+
+    def maintain(self, changes: DataFrame, keys: list[str]) -> DataFrame:
+        """Run an aggregating stream in update mode: each micro-batch writes the
+        new row of every key that changed, and no other. Returns the table."""
+        self.run(changes, self.append("result"), "update")
+        return self.table(keys, schema=changes.schema)

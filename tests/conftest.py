@@ -39,3 +39,26 @@ def tables(request, data_root):
     if request.param == "odd" and not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root), "odd")
     return path
+
+
+@pytest.fixture(scope="session")
+def paired(data_root, tmp_path_factory):
+    """The odd word and alphabet logs, with words added just inside and just
+    outside the join window of each alphabet record (the given logs hold none)."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path_factory.mktemp("paired")
+    alphabet, words = (pq.read_table(os.path.join(data_root, "odd", f"{log}.parquet")) for log in ("alphabet_log", "word_log"))
+    gaps = [-5001, -5000, 0, 4999, 5000, 5001]  # ms
+    near = [r for r in alphabet.to_pylist() if r["key"] is not None][::7]
+    offset = max(words["offset"].to_pylist())
+    added = [
+        {"key": r["key"], "value": f"made up {i}", "topic": "words", "partition": 1, "offset": offset + 1 + i, "ts": r["ts"] + dt.timedelta(milliseconds=gaps[i % len(gaps)])}
+        for i, r in enumerate(near)
+    ]
+    pq.write_table(alphabet, folder / "alphabet_log.parquet")
+    pq.write_table(pa.concat_tables([words, pa.Table.from_pylist(added, words.schema)]), folder / "word_log.parquet")
+    return str(folder)

@@ -1,6 +1,7 @@
 """Streaming jobs replayed from segment files, one file per micro-batch,
 with a stop and restart part-way; the final result must equal batch."""
 
+import collections
 import os
 
 import numpy as np
@@ -8,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from util import collect, same_bag
 
 from keyflow.plans import alphabet, greetings, orders, stores, words
 from keyflow.streaming import jobs
+from keyflow.streaming.runner import StreamJob
 
 LOGS = ["order_log", "store_log", "word_log", "alphabet_log", "greeting_log"]
 SEGMENTS = 3
@@ -53,6 +56,11 @@ def cut(data_root, root, shuffled):
     return str(root), src, later
 
 
+def orders_per_type(spark, tables):
+    """Accepted orders and their amount per type."""
+    return orders.order_ingest(spark, tables).groupBy("order_type").agg(F.count("*").alias("orders"), F.sum("final_amount").alias("amount"))
+
+
 CASES = [
     ("word_count_stream", words.word_count_by_key),
     ("word_distinct_aggregate_stream", words.word_distinct_aggregate),
@@ -63,6 +71,8 @@ CASES = [
     ("orders_store_totals_stream", orders.orders_revenue_by_store),
     ("orders_window_revenue_stream", orders.orders_window_revenue),
     ("greetings_stream", greetings.greetings_job),
+    ("alphabet_window_outer_stream", alphabet.alphabet_window_outer),
+    ("orders_inflight_counts", orders_per_type),
 ]
 
 
@@ -97,19 +107,69 @@ FINAL = [
 ]
 
 
-def test_final_rows_are_emitted_once_and_equal_batch(spark, ordered, tmp_path):
+@pytest.mark.parametrize(("name", "batch"), FINAL)
+def test_final_rows_are_emitted_once_and_equal_batch(spark, ordered, tmp_path, name, batch):
     root, src, later = ordered
-    states = {name: str(tmp_path / name) for name, _ in FINAL}
-    early = {}
-    for name, _ in FINAL:
-        rows = getattr(jobs, name)(spark, root, state_dir=states[name], max_files_per_trigger=1, end_of_input=False)
-        early[name] = collect(rows, sorted(rows.columns))
+    for _, path in later.values():
+        path.unlink(missing_ok=True)
+    early = getattr(jobs, name)(spark, root, state_dir=str(tmp_path), max_files_per_trigger=1, end_of_input=False)
+    early = collect(early, sorted(early.columns))
     for part, path in later.values():
         pq.write_table(part, path)
-    for name, batch in FINAL:
-        got = getattr(jobs, name)(spark, root, state_dir=states[name], max_files_per_trigger=1)
-        want = batch(spark, src)
-        rows = collect(got, sorted(want.columns))
-        same_bag(rows, collect(want, sorted(want.columns)))
-        assert set(early[name]) <= set(rows), name
-    assert sum(map(len, early.values()))
+    got = getattr(jobs, name)(spark, root, state_dir=str(tmp_path), max_files_per_trigger=1)
+    want = batch(spark, src)
+    rows = collect(got, sorted(want.columns))
+    same_bag(rows, collect(want, sorted(want.columns)))
+    assert early or name == "orders_window_count_stream"  # a store log partition lags by days
+    assert set(early) <= set(rows)
+
+
+def test_outer_window_join_replaces_unmatched_rows(spark, paired, tmp_path):
+    """Words before, after and beside their partners, one log read faster."""
+    log = pq.read_table(f"{paired}/word_log.parquet")
+    folder = tmp_path / "word_log.parquet"
+    folder.mkdir()
+    pq.write_table(pq.read_table(f"{paired}/alphabet_log.parquet"), tmp_path / "alphabet_log.parquet")
+    pq.write_table(log.slice(0, log.num_rows // 2), folder / "part-0.parquet")
+    state = str(tmp_path / "state")
+    early = jobs.alphabet_window_outer_stream(spark, str(tmp_path), state_dir=state, end_of_input=False)
+    assert early.where("left_offset is null or right_offset is null").count()
+    pq.write_table(log.slice(log.num_rows // 2), folder / "part-1.parquet")
+    got = jobs.alphabet_window_outer_stream(spark, str(tmp_path), state_dir=state)
+    same_bag(collect(got), collect(alphabet.alphabet_window_outer(spark, paired)))
+    assert got.where("left_offset is not null and right_offset is not null").count() > 100
+
+
+def test_a_new_key_writes_one_row(spark, data_root, tmp_path):
+    log = pq.read_table(os.path.join(data_root, "odd", "word_log.parquet"))
+    folder = tmp_path / "word_log.parquet"
+    folder.mkdir()
+    pq.write_table(log, folder / "part-0.parquet")
+    new = {"key": "made up", "value": "word", "topic": "words", "partition": 0, "offset": 10**17, "ts": log["ts"][0].as_py()}
+    for job, run in [("word_count", jobs.word_count_stream), ("words_latest_upper", jobs.words_latest_upper_stream)]:
+        before = run(spark, str(tmp_path), state_dir=str(tmp_path / job)).count()
+        pq.write_table(pa.Table.from_pylist([new], log.schema), folder / f"{job}.parquet")
+        table = run(spark, str(tmp_path), state_dir=str(tmp_path / job))
+        written = StreamJob(spark, job, str(tmp_path), {}, str(tmp_path / job)).newest("result", "key string")
+        assert [r.key for r in written.collect()] == ["made up"]
+        assert table.count() == before + 1
+        (folder / f"{job}.parquet").unlink()
+
+
+def test_store_changes_show_in_later_orders_only(spark, data_root, tmp_path):
+    orders_log, stores_log = (pq.read_table(os.path.join(data_root, "odd", f"{log}.parquet")) for log in ("order_log", "store_log"))
+    for log in ("order_log", "store_log"):
+        (tmp_path / f"{log}.parquet").mkdir()
+    half = orders_log.num_rows // 2
+    pq.write_table(stores_log, tmp_path / "store_log.parquet/part-0.parquet")
+    pq.write_table(orders_log.slice(0, half), tmp_path / "order_log.parquet/part-0.parquet")
+    run = lambda: set(collect(jobs.orders_global_store_stream(spark, str(tmp_path), state_dir=str(tmp_path / "state"))))
+    first = run()
+    hot = collections.Counter(r[2] for r in first).most_common(1)[0][0]
+    gone = {"key": hot, "value": None, "topic": "stores", "partition": 0, "offset": 10**17, "ts": stores_log["ts"][0].as_py()}
+    pq.write_table(pa.Table.from_pylist([gone], stores_log.schema), tmp_path / "store_log.parquet/part-1.parquet")
+    pq.write_table(orders_log.slice(half), tmp_path / "order_log.parquet/part-1.parquet")
+    second = run()
+    assert first < second
+    assert hot not in {r[2] for r in second - first}
+    assert {r for r in second if r[2] != hot} == {r for r in collect(orders.orders_global_store(spark, os.path.join(data_root, "odd"))) if r[2] != hot}

@@ -101,9 +101,20 @@ def test_alphabet_asof(spark, tables):
     same_bag(collect(alphabet.alphabet_lookup(spark, tables)), want)
 
 
-def test_window_joins(spark, tables):
-    left = brute.words(tables)
-    right = [r for r in brute.alphabet_records(tables) if r["value"] is not None]
+def test_window_joins(spark, tables, paired):
+    pairs = 0
+    for folder in (tables, paired):
+        inner, left_only, right_only = joined_within_window(folder)
+        same_bag(collect(alphabet.alphabet_window_inner(spark, folder)), inner)
+        same_bag(collect(alphabet.alphabet_window_left(spark, folder)), inner + left_only)
+        same_bag(collect(alphabet.alphabet_window_outer(spark, folder)), inner + left_only + right_only)
+        pairs += len(inner)
+    assert pairs > 100
+
+
+def joined_within_window(folder):
+    left = brute.words(folder)
+    right = [r for r in brute.alphabet_records(folder) if r["value"] is not None]
     rk = brute.by_key(right)
     inner, lmatched, rmatched = [], set(), set()
     for l in left:
@@ -116,9 +127,7 @@ def test_window_joins(spark, tables):
                 rmatched.add((r["partition"], r["offset"]))
     lonly = [(l["key"], l["partition"], l["offset"], None, None, l["value"], None, l["ts_us"] // 1000 * 1000) for l in left if (l["partition"], l["offset"]) not in lmatched]
     ronly = [(r["key"], None, None, r["partition"], r["offset"], None, r["value"], r["ts_us"] // 1000 * 1000) for r in right if (r["partition"], r["offset"]) not in rmatched]
-    same_bag(collect(alphabet.alphabet_window_inner(spark, tables)), inner)
-    same_bag(collect(alphabet.alphabet_window_left(spark, tables)), inner + lonly)
-    same_bag(collect(alphabet.alphabet_window_outer(spark, tables)), inner + lonly + ronly)
+    return inner, lonly, ronly
 
 
 def test_sliding_windows(spark, tables):
