@@ -204,7 +204,7 @@ def _line_item(e: Column) -> Column:
     return _let(_object(e), read)
 
 
-def decode_orders(log: DataFrame) -> DataFrame:
+def decode_orders(log: DataFrame, relaxed: bool = False) -> DataFrame:
     """Strictly decode order values.
 
     Accepted: one JSON object with keys among :data:`ORDER_KEYS` (missing
@@ -216,6 +216,9 @@ def decode_orders(log: DataFrame) -> DataFrame:
     null or an ISO local date-time. Strings are kept exactly as written.
     Rows with a null value (deletes) are not decoded and get reason null
     with null fields; callers skip them.
+
+    With ``relaxed``, further keys of the object are ignored and ``orderType``
+    may be in any ASCII case.
     """
 
     def fields(obj: Column, f: Column) -> list[Column]:
@@ -223,6 +226,8 @@ def decode_orders(log: DataFrame) -> DataFrame:
         location, location_ok = _string(f["locationId"])
         amount, amount_ok = _amount(f["finalAmount"])
         order_type, _ = _string(f["orderType"])
+        if relaxed:
+            order_type = F.when(order_type.rlike("^(?i:general|restaurant)\\z"), F.upper(order_type))
         ordered_at, ordered_at_ok = _iso_local(f["orderedDateTime"])
         lines = f["orderLineItems"]
         items = F.transform(F.try_variant_get(lines["v"], "$", "array<variant>"), _line_item)
@@ -232,7 +237,7 @@ def decode_orders(log: DataFrame) -> DataFrame:
             reason = _reason(
                 [
                     (obj.isNotNull(), "not a JSON object"),
-                    (_only_keys(obj, ORDER_KEYS), "unknown field"),
+                    (F.lit(True) if relaxed else _only_keys(obj, ORDER_KEYS), "unknown field"),
                     (order_id_ok, "invalid orderId"),
                     (location_ok, "invalid locationId"),
                     (~_absent_or_null(f["finalAmount"]), "null finalAmount"),

@@ -61,6 +61,18 @@ def store_intervals(updates: DataFrame) -> DataFrame:
     return iv.select(F.col("location_id").alias("_ikey"), "valid_from", "valid_to", "is_delete", *STORE_FIELDS)
 
 
+def store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store record with the period in which it was valid; the end is
+    exclusive, and missing for the latest. A delete only ends a period."""
+    periods = store_intervals(store_updates(spark, tables_dir)).where(~F.col("is_delete"))
+    return periods.select(F.col("_ikey").alias("location_id"), "valid_from", "valid_to", *STORE_FIELDS)
+
+
+def run_store_history(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the history table."""
+    store_history(spark, tables_dir).write.parquet(out_path)
+
+
 def store_lookup_table(spark: SparkSession, tables_dir: str, with_deletes: bool = False) -> DataFrame:
     """Store validity intervals, broadcast when the changelog is small."""
     raw = log(spark, tables_dir, STORE_LOG)

@@ -11,6 +11,7 @@ from keyflow.functions.text import upper_full, utf16_length
 from keyflow.functions.timefn import truncate_to_millis
 from keyflow.operators import windows as W
 from keyflow.operators.aggregates import count_by, distinct_values, reduce_in_log_order
+from keyflow.operators.folds import fold_values, reduce_values
 from keyflow.operators.logorder import ROWS_PER_BLOCK, running_in_log_order
 from keyflow.operators.tables import latest_by_key, table_filter, table_map_values
 from keyflow.plans.common import WORD_LOG, log
@@ -77,6 +78,20 @@ def word_reduce_by_key(spark: SparkSession, tables_dir: str, rows_per_block: int
     return reduce_in_log_order(word_records(spark, tables_dir), rows_per_block=rows_per_block)
 
 
+def word_ordered_fold(spark: SparkSession, tables_dir: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per key, its longest word (the earlier of two equally long) and how often
+    a word differs from the one before it."""
+    records = word_records(spark, tables_dir)
+    longest = reduce_values(records, lambda a, b: F.when(utf16_length(b) > utf16_length(a), b).otherwise(a), rows_per_block=rows_per_block)
+
+    def differs(state: tuple, word: str) -> tuple:
+        last, changes = state
+        return word, changes + (last is not None and word != last)
+
+    changes = fold_values(records, (None, 0), differs, lambda state: state[1], "long", out="changes")
+    return longest.withColumnRenamed("value", "longest").join(changes, "key")
+
+
 def word_distinct_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct words and record count per key."""
     return distinct_values(word_records(spark, tables_dir))
