@@ -15,7 +15,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -38,24 +38,30 @@ ROUNDS = 5
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The one special token of the vocabulary; its id follows the last rank.
+_SPECIAL = "<|endoftext|>"
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of base64 tokens and ranks."""
+    """Byte-level BPE from a file of base64 tokens and ranks. ``encode_ordinary``
+    reads the special token's string as plain text, ``encode`` as that token."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_SPECIAL: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` of every document's pieces.
 
-    A document is its text's tokens (null: none) and the token ``end``. Only a
+    A document is its text's tokens (null: none) and the token ``end``; a special
+    token's string in a text gives that token. Only a
     longer one than ``capacity`` is cut; its first piece takes what is left
     over. ``tokenizer`` is a path that every executor can open.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer).encode_ordinary
+        encode = partial(load_tokenizer(tokenizer).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):

@@ -163,10 +163,9 @@ def test_packing(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(2)
-    texts = [None, "", "<|endoftext|> 's  \n\n x\u00a0é 12345", prose(rng, 5000), *(prose(rng, rng.randrange(1, 500)) for _ in range(150))]
+    texts = [None, "", "<|endoftext|> 's  \n\n x\u00a0é 12345", "a <|endoftext|>  b<|endoftext|>", prose(rng, 5000), *(prose(rng, rng.randrange(1, 500)) for _ in range(150))]
     rows = packing.pack_documents(frame(spark, enumerate(texts)), packing.default_tokenizer()).collect()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     import zlib
 
     total = 0
