@@ -7,10 +7,11 @@ shingles come first, and each document takes the ``k`` for which its prefix
 promises the least work: a longer prefix meets more documents, but only those
 that share ``k`` of its shingles have to be compared in full.
 
-Equal sets are one member of the join. In a large group of near copies every
-pair is a link; to join such a group without comparing all of its pairs, each
-document is first compared with a few leaders among those that share a shingle
-of its prefix. After that, only pairs that are not connected yet are counted.
+Equal sets are one member of the join. Large groups of near copies would meet in
+almost every pair. Documents that share a shingle of their prefixes with the same
+leader are therefore compared in blocks, by matrix products, and a block only
+gives out links that connect it. The join on prefixes is left with the pairs
+between such groups and with everything that stands in no large group.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +31,10 @@ from keyflow.llm.components import connected_components
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Shared prefix shingles that a document may ask for.
 MATCHES = [1, 2, 4, 8, 16, 32]
-#: Leaders that each shingle of a prefix offers.
-LEADERS = 2
+#: Documents from which a group is compared in blocks, and documents of a block.
+LARGE, BLOCK = 50, 500
+#: Shingles that one matrix product takes.
+COLUMNS = 4096
 
 
 def shingle_hashes(text: bytes, words: int = 4) -> np.ndarray:
@@ -129,24 +133,71 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _leader_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Each document with the leaders of its prefix's shingles: the documents
-    with the smallest hash of their id, in a few orders that are the same for all."""
-    orders = [F.min(F.struct(F.xxhash64(F.lit(i), "doc_id"), F.col("doc_id").alias("b"), F.col("n").alias("b_n"))) for i in range(LEADERS)]
-    leaders = prefixes.groupBy("h").agg(F.array(*orders).alias("leaders")).select("h", F.explode("leaders").alias("x")).select("h", "x.b", "x.b_n")
-    met = prefixes.join(leaders, "h").where((F.col("doc_id") != F.col("b")) & _alike("n", "b_n", percent))
-    return met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-
-
-def _other_pairs(prefixes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs that are not connected yet and share enough prefix shingles."""
-    placed = prefixes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _groups(prefixes: DataFrame) -> DataFrame:
+    """``(doc_id, component, size)`` of the documents in large groups: those whose
+    prefixes' shingles lead to the same document, the one with the smallest hash."""
+    ranked = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id")
+    leaders = prefixes.groupBy("h").agg(F.min(ranked).alias("leader"))
+    led = prefixes.join(leaders, "h").groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("component"))
+    sizes = led.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= LARGE)
+    return led.join(sizes, "component")
+
+
+def _connecting(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links of a matrix that join what it connects, one for each document."""
+    left = np.ones(len(linked), bool)
+    while left.any():
+        root = int(left.argmax())
+        left[root], todo = False, [root]
+        while todo:
+            near = np.flatnonzero(linked[todo.pop()] & left)
+            left[near] = False
+            todo += near.tolist()
+            yield from ((root, x) for x in near.tolist())
+
+
+def _compared(percent: int):
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["hashes"].map(len).to_numpy()
+        members, owner = np.concatenate(rows["hashes"].to_numpy()), np.repeat(np.arange(len(rows)), sizes)
+        _, column, often = np.unique(members, return_inverse=True, return_counts=True)
+        shared = often[column] > 1
+        _, column = np.unique(column[shared], return_inverse=True)
+        owner, order = owner[shared], np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        common = np.zeros((len(rows), len(rows)), np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+            i, j = np.searchsorted(column, [start, start + COLUMNS])
+            part = np.zeros((len(rows), COLUMNS), np.float32)
+            part[owner[i:j], column[i:j] - start] = 1
+            common += part @ part.T
+        linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+        ids = rows["doc_id"].to_numpy()
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in _connecting(linked)], columns=["a", "b"], dtype=np.int64)
+
+    return run
+
+
+def _group_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join what is connected within each large group. Every two
+    blocks of a group meet in one task."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    placed = groups.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64(F.lit(1), "doc_id"), "blocks"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("own")))
+    met = placed.select("doc_id", "component", "own", F.explode(others).alias("other")).join(sets, "doc_id")
+    met = met.select("doc_id", "hashes", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return met.groupBy("component", "i", "j").applyInPandas(_compared(percent), "a long, b long")
+
+
+def _other_pairs(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that are not of one large group and share enough prefix shingles."""
+    placed = prefixes.join(groups.drop("size"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     sizes = placed.groupBy("h", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("h").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     placed = keep(placed.join(largest, "h").select("h", "doc_id", "n", "matches", "component", (F.col("component") == F.col("main")).alias("in_main")))
     a, b = (placed.select("h", *(F.col(c).alias(f"{side}_{c}") for c in placed.columns[1:])) for side in "ab")
-    # at most one side is of the largest component, so a large group is never joined with itself
+    # at most one side is of the shingle's largest group, so a large group is never joined with itself
     met = a.where("not a_in_main").join(b, "h").where("a_component <> b_component and (b_in_main or a_doc_id < b_doc_id)").where(_alike("a_n", "b_n", percent))
     counts = met.groupBy("a_doc_id", "b_doc_id").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("a_matches", "b_matches")).alias("needed"))
     return counts.where("met >= needed").select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
@@ -167,9 +218,9 @@ def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     firsts = docs.join(equal.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     sets = keep(_with_partners(firsts, percent))
     prefixes = keep(_prefixes(sets, percent))
-    links = keep(_verified(_leader_pairs(prefixes, percent), sets, percent))
-    rest = keep(_verified(_other_pairs(prefixes, connected_components(links), percent), sets, percent))
-    labels = connected_components(links.union(rest))
+    groups = keep(_groups(prefixes))
+    links = _verified(_other_pairs(prefixes, groups, percent), sets, percent).union(_group_links(groups, sets, percent))
+    labels = connected_components(links)
     linked = equal.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = linked.join(smallest, "component").select("n", "sum_a", "sum_b", "component_id")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from keyflow.llm import jaccard
 from keyflow.llm.jaccard import similar_documents
 
 
@@ -49,8 +50,10 @@ def corpus(seed):
     return [*enumerate(texts, 1)]
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_equals_all_pairs(spark, seed):
+@pytest.mark.parametrize(("seed", "large"), [(1, 50), (2, 3), (3, 10)])
+def test_equals_all_pairs(spark, monkeypatch, seed, large):
+    monkeypatch.setattr(jaccard, "LARGE", large)
+    monkeypatch.setattr(jaccard, "BLOCK", 8)  # several blocks to a group
     rows = corpus(seed)
     docs = spark.createDataFrame([(i, text, "made up", 1) for i, text in rows], "doc_id long, text string, h string, n int")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs.repartition(5)).collect()}
