@@ -24,7 +24,8 @@ LEARNED = "assistant"
 @dataclass(frozen=True)
 class Layout:
     """A record layout: its field paths (of lists, those of the first element)
-    and the SQL expression that gives its turns from the parsed record ``r``."""
+    and the SQL expression that gives its turns from ``r``, the map of the
+    record's fields; lists and objects are JSON text there."""
 
     name: str
     paths: tuple[str, ...]
@@ -35,17 +36,31 @@ def _pair(user: str, assistant: str) -> str:
     return f"array(named_struct('role', 'user', 'text', {user}), named_struct('role', 'assistant', 'text', {assistant}))"
 
 
+#: The JSON reader's own limit would make texts over 20 million characters null.
+_JSON = {"maxStringLen": str(2**31 - 1)}
+
+
 def _field(name: str) -> str:
-    return f"variant_get(r, '$.{name}', 'string')"
+    return f"r['{name}']"
+
+
+def _items(name: str) -> str:
+    options = ", ".join(f"'{key}', '{value}'" for key, value in _JSON.items())
+    return f"from_json(r['{name}'], 'array<map<string, string>>', map({options}))"
+
+
+def _messages(name: str, role: str, text: str, role_names: str = "m['role']") -> str:
+    return f"transform({_items(name)}, m -> named_struct('role', {role_names}, 'text', m['{text}']))"
 
 
-def _messages(name: str, role: str, text: str, role_names: str = "m.role") -> str:
-    items = f"try_variant_get(r, '$.{name}', 'array<struct<{role}: string, {text}: string>>')"
-    return f"transform({items}, m -> named_struct('role', {role_names}, 'text', m.{text}))"
+def _has(path: str) -> Column:
+    """Whether the record has the field ``a``, or its list the field ``a[0].b``."""
+    name, _, inner = path.partition("[0].")
+    return F.expr(f"map_contains_key(get({_items(name)}, 0), '{inner}')" if inner else f"map_contains_key(r, '{name}')")
 
 
 _INPUT = f"concat({_field('instruction')}, '\\n\\n', {_field('input')})"
-_SPEAKERS = "CASE m.`from` WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.`from` END"
+_SPEAKERS = "CASE m['from'] WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m['from'] END"
 
 LAYOUTS = (
     Layout("prompt_completion", ("prompt", "completion"), _pair(_field("prompt"), _field("completion"))),
@@ -53,7 +68,7 @@ LAYOUTS = (
     Layout("instruction", ("instruction", "output"), _pair(_field("instruction"), _field("output"))),
     Layout("instruction_input", ("instruction", "input", "output"), _pair(_INPUT, _field("output"))),
     Layout("messages", ("messages", "messages[0].role", "messages[0].content"), _messages("messages", "role", "content")),
-    Layout("speakers", ("conversations", "conversations[0].from", "conversations[0].value"), _messages("conversations", "`from`", "value", _SPEAKERS)),
+    Layout("speakers", ("conversations", "conversations[0].from", "conversations[0].value"), _messages("conversations", "from", "value", _SPEAKERS)),
     Layout("no_messages", ("messages",), "CAST(array() AS array<struct<role: string, text: string>>)"),
 )
 
@@ -67,14 +82,12 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: tuple[L
     """Add ``layout`` and ``turns``, an array of ``(role, text)``.
 
     Fields that no layout knows are ignored, null and missing roles and texts
-    are empty. Both columns are null for a record that is null, not JSON or in
-    no known layout; no row is left out.
+    are empty. Both columns are null for a record that is null, no JSON object or
+    in no known layout; no row is left out. Texts may be as long as a string can be.
     """
     known = sorted({path for layout in layouts for path in layout.paths})
-    there = F.filter(
-        F.array(*(F.when(F.try_variant_get("r", f"$.{path}", "variant").isNotNull(), F.lit(path)) for path in known)), lambda path: path.isNotNull()
-    )
-    parsed = records.drop("layout", "turns").withColumn("r", F.try_parse_json(column)).withColumn("schema", fingerprint(there))
+    there = F.array_compact(F.array(*(F.when(_has(path), F.lit(path)) for path in known)))
+    parsed = records.drop("layout", "turns").withColumn("r", F.from_json(column, "map<string, string>", _JSON)).withColumn("schema", fingerprint(there))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role: string, text: string>>")
     for layout in layouts:
         same = F.col("schema") == fingerprint(F.array(*map(F.lit, layout.paths)))

@@ -75,3 +75,12 @@ def test_chats_of_all_layouts_read_back(spark):
         want = records[row.record]
         assert (row.t and [tuple(t) for t in row.t]) == want if want != [] else row.t == []
         assert row.l == (None if want is None else "".join(text for role, text in want if role == "assistant"))
+
+
+def test_very_long_chats_are_formatted(spark):
+    # made up for the test: one text of 24 million characters
+    turn = F.struct(F.lit("assistant").alias("role"), F.repeat(F.lit("ab\n "), 6_000_000).alias("content"))
+    record = spark.range(1).select(F.to_json(F.struct(F.array(turn).alias("messages"))).alias("record"))
+    formatted = chat.format_chats(record).select("layout", "loss_spans", F.length("formatted").alias("chars")).first()
+    assert (formatted.layout, formatted.loss_spans[0].length) == ("messages", 24_000_000)
+    assert formatted.chars > 24_000_000
