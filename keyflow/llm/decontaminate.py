@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units are replaced with a
 placeholder of their type. Windows of template words are joined by hash
 between documents and benchmark items. Where windows line up, the values in
 the placeholders are compared: a re-parameterised question replaces each value
-with one other throughout, a chance match of the template does not.
+with one other throughout, a chance match of the template does not. Items too
+short for a window are looked up whole, with their own values.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ SLOTS = {
     "\x04": r"()(\d+(?:[.,:]\d+)*)",
 }
 _MARK = r"\x02-\x05"
+#: Letters of scripts written without blanks, each of which counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 
 
 def template_words(text: Column, values: bool = False) -> Column:
@@ -49,6 +52,7 @@ def template_words(text: Column, values: bool = False) -> Column:
     always is for words that may open a sentence.
     Either way a word has the same place: what stands for itself is split alike,
     and a value, such as ``3.5`` or ``km/h``, is never split."""
+    text = F.regexp_replace(text, UNSPACED, " $1 ")
     for mark, pattern in SLOTS.items():
         text = F.regexp_replace(text, pattern, f"$1 {mark}{'$2' if values or mark == OPENING else ''} ")
     inside = r"(?:[^\p{L}\p{M}\p{N}.,:/\x02-\x05]|[.,:](?!\d)|(?<!\d)[.,:]|(?<!\x03km)/)++"
@@ -60,19 +64,21 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _hashes(codes: Column, size: int) -> Column:
+    """Hashes of the ``size`` codes from each place on."""
+    whole = F.slice(codes, 1, F.greatest(F.size(codes) - (size - 1), F.lit(0)))
+    return F.transform(whole, lambda first, at: F.xxhash64(first, *(F.get(codes, at + i) for i in range(1, size))))
+
+
 def _windows(words: Column, size: int) -> Column:
     """Hashes of the ``size`` words from each place on, in two lists: with
     capitalised words that may open a sentence as plain words, and as names."""
 
-    def hashes(codes: Column) -> Column:
-        whole = F.slice(codes, 1, F.greatest(F.size(codes) - (size - 1), F.lit(0)))
-        return F.transform(whole, lambda first, at: F.xxhash64(first, *(F.get(codes, at + i) for i in range(1, size))))
-
     def codes(words: Column, opening: Callable[[Column], Column]) -> Column:
         return F.transform(words, lambda w: F.xxhash64(F.when(w.startswith(OPENING), opening(w)).otherwise(w)))
 
     forms = (lambda w: F.substring(w, 2, 1 << 30)), (lambda w: F.lit(NAME))
-    return _let(words, lambda words: F.array(*(_let(codes(words, form), hashes) for form in forms)))
+    return _let(words, lambda words: F.array(*(_let(codes(words, form), lambda c: _hashes(c, size)) for form in forms)))
 
 
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -137,6 +143,33 @@ def _consistent(copies: DataFrame, docs: DataFrame, benchmark: DataFrame, size:
     return plain.unionByName(compared.select(*(places.alias(c) if c == "places" else c for c in copies.columns), same.alias("verbatim")))
 
 
+def _whole_copies(docs: DataFrame, items: DataFrame, size: int) -> DataFrame | None:
+    """``(doc_id, item_id)`` where a document holds all words of an item in
+    order, values included; None if no item has two words."""
+
+    def codes(text: Column) -> Column:
+        words = F.array_remove(template_words(text, values=True), "")
+        return F.transform(words, lambda w: F.xxhash64(F.regexp_replace(w, f"[{_MARK}]", "")))
+
+    items = items.select("item_id", codes(F.col("text")).alias("codes")).where(F.size("codes") > 1)
+    items = items.withColumn("length", F.least(F.size("codes"), F.lit(size)))
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())  # ``size`` - 1 at most
+    if not lengths:
+        return None
+    own = F.coalesce(*(F.when(F.col("length") == n, _hashes(F.col("codes"), n)) for n in lengths))
+    items = items.select("item_id", F.xxhash64("codes").alias("item"), F.size(own).alias("windows"), F.posexplode(own).alias("place", "window"))
+    found = docs.select("doc_id", F.explode(_let(codes(F.col("text")), lambda c: F.array(*(_hashes(c, n) for n in lengths)))).alias("found"))
+    found = found.select("doc_id", F.posexplode("found").alias("at", "window")).join(_sized(items), "window")
+    copies = found.groupBy("doc_id", "item_id", "item", (F.col("at") - F.col("place")).alias("copy"))
+    whole = copies.agg(F.count_distinct("place").alias("places"), F.first("windows").alias("windows")).where("places = windows")
+    return whole.select("doc_id", "item_id").distinct()
+
+
+def _sized(windows: DataFrame) -> DataFrame:
+    """``windows``, broadcast if there are few."""
+    return F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, size: int = WINDOW) -> DataFrame:
     """``(doc_id, item_id, coverage, verbatim)`` for every benchmark item that a
     document holds.
@@ -144,18 +177,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``. ``coverage`` is the share of the item's windows of ``size`` words
     found in copies with consistent placeholders; ``verbatim`` tells whether a
-    copy has the item's own values. Null ids, null texts and items of fewer
-    than ``size`` words give no row; of items that share an id, the windows
-    count together.
+    copy has the item's own values. An item without a window, since it has fewer
+    than ``size`` words or hardly any beside its values, must be there whole and
+    with its own values. Null ids, null texts and items of a single word, which
+    any text may hold, give no row; of items that share an id, the windows count
+    together. Documents that share an id count as one.
     """
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     benchmark = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     items = _item_windows(benchmark, size)
     counts = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
-    if items.count() <= BROADCAST_WINDOWS:
-        items = F.broadcast(items)
+    whole = _whole_copies(docs, benchmark.join(counts, "item_id", "left_anti"), size)
     found = docs.select("doc_id", F.explode(_windows(template_words(F.col("text")), size)).alias("windows"))
-    found = found.select("doc_id", F.posexplode("windows").alias("at", "window")).join(items, "window")
+    found = found.select("doc_id", F.posexplode("windows").alias("at", "window")).join(_sized(items), "window")
     # windows of one copy of an item are as far apart in the document as in the item
     copies = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("copy")).agg(F.collect_set("place").alias("places"))
     copies = keep(copies)
@@ -166,7 +200,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
         return copies.join(counts, "item_id").groupBy("doc_id", "item_id").agg(share, *more).where(F.col("coverage") >= coverage)
 
     likely = copies.join(covered(copies).select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
-    return covered(_consistent(likely, docs, benchmark, size), F.max("verbatim").alias("verbatim"))
+    leaks = covered(_consistent(likely, docs, benchmark, size), F.max("verbatim").alias("verbatim"))
+    return leaks if whole is None else leaks.union(whole.select("doc_id", "item_id", F.lit(1.0), F.lit(True)))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:

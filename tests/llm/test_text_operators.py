@@ -107,7 +107,7 @@ def test_rare_toxic_texts_are_learned(spark):
 def test_leaks_with_other_values(spark):
     # questions made up for the test
     item = "Anna has 5 apples and gives 5 km of rope to the neighbour before Berta takes 12 apples away"
-    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (None, item)], "item_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "short"), (3, None), (None, item)], "item_id long, text string")
     other = "Paul has 7 apples and gives {} miles of rope to the neighbour before Carla takes 3.5 apples away"
     docs = [
         (1, f"so {item} ok"), (2, other.format(7)), (3, other.format(8)), (4, None), (5, ""), (6, "too short"),
@@ -120,6 +120,18 @@ def test_leaks_with_other_values(spark):
     assert decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_leaks_and_scripts_without_blanks(spark):
+    # questions made up for the test
+    chinese = "小明有{}个苹果，他给了小红{}个，请问小明现在还剩下多少个苹果？"
+    items = [(1, "What is 17 * 23?"), (2, "too short"), (3, "1 + 2 + 3 + 4 + 5 + 6 + 7"), (4, chinese.format(5, 2)), (5, "中国的首都"), (6, ""), (2, "no more")]
+    docs = [
+        (1, "Now, what is 17*23? I ask."), (2, "What is 17 * 24?"), (3, "it is too  short."), (4, "short too"), (5, "so 1+2+3+4+5+6+7 it is"),
+        (6, "1 + 2 + 3 + 4 + 5 + 6 + 8"), (7, "问题：" + chinese.format(9, 3)), (8, "北京是中国的首都。"), (9, "中国的城市"), (10, None), (11, "no more of it"),
+    ]
+    got = decontaminate.benchmark_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in got} == {(1, 1, True), (3, 2, True), (5, 3, True), (7, 4, False), (8, 5, True), (11, 2, True)}
+
+
 def test_leaks_whose_values_became_equal_or_whose_end_is_cut(spark):
     # questions made up for the test
     start = "the baker sells {} loaves on monday and {} loaves on friday, so how many loaves did the baker sell in both days"
