@@ -20,16 +20,23 @@ from keyflow.llm.common import read_table
 from keyflow.session import state_root
 
 
+def _new_column() -> str:
+    """A name that no column of the documents has."""
+    return f"score_{uuid.uuid4().hex}"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier gives less than one half."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, "_score").where("_score < 0.5").select(docs.columns)
+    score = _new_column()
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier gives at least 0.3."""
     model = quality.train(docs, read_table(spark, tables_dir, "labels"))
-    return quality.score_quality(docs, model, "_score").where("_score >= 0.3").select(docs.columns)
+    score = _new_column()
+    return quality.score_quality(docs, model, score).where(F.col(score) >= 0.3).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
