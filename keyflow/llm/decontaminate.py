@@ -43,7 +43,9 @@ SLOTS = {
 }
 _MARK = r"\x02-\x05"
 #: Letters of scripts written without blanks, each of which counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, as ranges, which match faster
+#: than names of scripts.
+UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}&&[\p{L}]]\p{M}*)"
 
 
 def template_words(text: Column, values: bool = False) -> Column:
