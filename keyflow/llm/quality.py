@@ -1,9 +1,10 @@
 """Quality scoring with attention-based multiple-instance learning.
 
 Labels say whether a document is good, not which part of it is bad. A text is
-therefore cut into passages, every passage is encoded, a gated attention layer
-learns from the document labels how much each passage counts, and a logistic
-layer scores the weighted passage representation (Ilse et al., 2018).
+therefore cut into passages, every passage is encoded from its words (a learned
+vector for each hashed word) and its form, a gated attention layer learns from
+the document labels how much each passage counts, and a logistic layer scores
+the weighted passage representation (Ilse et al., 2018).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,10 @@ from keyflow.llm.common import held_out, labelled_sample, read_table, texts
 PASSAGE_WORDS = 100
 #: Labelled documents that a classifier is fitted on at most.
 TRAIN_DOCS = 4000
+#: Learned word vectors; words share them by their hash.
+WORD_VECTORS = 1024
+#: Passages whose words are counted at once, so that very long texts fit.
+SLICE = 500
 
 #: Character classes whose pairs describe a passage: lower case and other
 #: letters' bytes, upper case, digit, space, sentence marks, other marks.
@@ -37,12 +43,16 @@ _CLASS = bytes(
 FEATURES = _KINDS * _KINDS + 4
 
 
-def passages(text: str) -> np.ndarray:
-    """One feature row per passage of the whole text; an empty text is one
-    passage of zeros."""
+#: A document: one feature row per passage, and the hash of each word in order.
+Bag = tuple[np.ndarray, np.ndarray]
+
+
+def passages(text: str) -> Bag:
+    """Features and hashed words of the whole text; an empty text is one passage
+    of zeros that holds the empty word."""
     words = text.encode("utf-8", "replace").split()
     if not words:
-        return np.zeros((1, FEATURES), np.float32)
+        return np.zeros((1, FEATURES), np.float32), np.zeros(1, np.uint16)
     n = len(words)
     part = np.arange(n) // PASSAGE_WORDS
     count = part[-1] + 1
@@ -59,7 +69,22 @@ def passages(text: str) -> np.ndarray:
     out[:, -3] = chars / size / 10
     out[:, -2] = size / PASSAGE_WORDS
     out[:, -1] = [len(set(words[i : i + PASSAGE_WORDS])) for i in range(0, n, PASSAGE_WORDS)] / size
-    return out
+    return out, (np.fromiter(map(crc32, words), np.uint32, n) % WORD_VECTORS).astype(np.uint16)
+
+
+def word_counts(bags: list[Bag]) -> Iterator[tuple[slice, np.ndarray]]:
+    """How often each passage holds each hashed word, for slices of all passages
+    of ``bags``. Counts are scaled so that one word matters in a full passage."""
+    sizes = np.array([len(ids) for _, ids in bags])
+    first = np.cumsum([0, *(len(x) for x, _ in bags[:-1])])
+    ids, at = np.concatenate([ids for _, ids in bags]), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    passage = np.repeat(first, sizes) + at // PASSAGE_WORDS
+    for start in range(0, passage[-1] + 1, SLICE):
+        lo, hi = np.searchsorted(passage, [start, start + SLICE])
+        rows = passage[hi - 1] + 1 - start
+        cells = (passage[lo:hi] - start) * WORD_VECTORS + ids[lo:hi]
+        counts = np.bincount(cells, minlength=rows * WORD_VECTORS).reshape(rows, WORD_VECTORS)
+        yield slice(start, start + rows), counts.astype(np.float32) / np.float32(PASSAGE_WORDS**0.5)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -74,12 +99,15 @@ class QualityModel:
     scale: np.ndarray
     layers: dict[str, np.ndarray]
 
-    def forward(self, x: np.ndarray, starts: np.ndarray, doc: np.ndarray) -> dict[str, np.ndarray]:
-        """All activations for the passages ``x`` of the documents that begin
-        at ``starts``; ``doc`` is the document of each passage."""
+    def forward(self, bags: list[Bag]) -> dict[str, np.ndarray]:
+        """All activations for ``bags``: ``starts`` is the first passage of each
+        document, ``doc`` the document of each passage."""
         w = self.layers
-        a = {"x": np.clip((x - self.mean) / self.scale, -8, 8)}
-        a["h"] = np.tanh(a["x"] @ w["encode"] + w["encode_bias"])
+        sizes = [len(x) for x, _ in bags]
+        starts, doc = np.cumsum([0, *sizes[:-1]]), np.repeat(np.arange(len(bags)), sizes)
+        a = {"starts": starts, "doc": doc, "x": np.clip((np.concatenate([x for x, _ in bags]) - self.mean) / self.scale, -8, 8)}
+        words = np.concatenate([counts @ w["words"].astype(np.float32) for _, counts in word_counts(bags)])
+        a["h"] = np.tanh(a["x"] @ w["encode"] + words + w["encode_bias"])
         a["v"], a["gate"] = np.tanh(a["h"] @ w["attend"]), _sigmoid(a["h"] @ w["gate"])
         e = (a["v"] * a["gate"]) @ w["weigh"]
         e = np.exp(e - np.maximum.reduceat(e, starts)[doc])
@@ -88,17 +116,13 @@ class QualityModel:
         a["p"] = _sigmoid(a["z"] @ w["out"] + w["out_bias"])
         return a
 
-    def score(self, bags: list[np.ndarray]) -> np.ndarray:
-        """Probability that each document, given by its passages, is good."""
-        if not bags:
-            return np.zeros(0)
-        sizes = [len(b) for b in bags]
-        starts = np.cumsum([0, *sizes[:-1]])
-        return self.forward(np.concatenate(bags), starts, np.repeat(np.arange(len(bags)), sizes))["p"]
+    def score(self, bags: list[Bag]) -> np.ndarray:
+        """Probability that each document is good."""
+        return np.concatenate([np.zeros(0), *(self.forward(bags[at : at + 64])["p"] for at in range(0, len(bags), 64))])
 
 
-def fit(sample: Iterable[tuple[int, np.ndarray]], width: int = 24, epochs: int = 40, seed: int = 7) -> QualityModel:
-    """Fit on ``(label, passages)`` pairs with Adam in batches of 64 documents.
+def fit(sample: Iterable[tuple[int, Bag]], width: int = 24, epochs: int = 20, seed: int = 7) -> QualityModel:
+    """Fit on ``(label, bag)`` pairs with Adam in batches of 64 documents.
 
     With no pairs at all, every text scores one half.
     """
@@ -107,13 +131,14 @@ def fit(sample: Iterable[tuple[int, np.ndarray]], width: int = 24, epochs: int =
     layers = {
         "encode": rng.normal(0, FEATURES**-0.5, (FEATURES, width)),
         "encode_bias": np.zeros(width),
+        "words": np.zeros((WORD_VECTORS, width)),
         "attend": rng.normal(0, width**-0.5, (width, width)),
         "gate": rng.normal(0, width**-0.5, (width, width)),
         "weigh": rng.normal(0, width**-0.5, width),
         "out": np.zeros(width),
         "out_bias": np.zeros(1),
     }
-    everything = np.concatenate([x for _, x in rows]) if rows else np.zeros((1, FEATURES))
+    everything = np.concatenate([x for _, (x, _) in rows]) if rows else np.zeros((1, FEATURES))
     model = QualityModel(everything.mean(0), everything.std(0) + 1e-3, layers)
     moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in layers.items()}
     step, total = 0, epochs * -(-len(rows) // 64)
@@ -132,12 +157,12 @@ def fit(sample: Iterable[tuple[int, np.ndarray]], width: int = 24, epochs: int =
     return model
 
 
-def _slopes(model: QualityModel, batch: list[tuple[int, np.ndarray]]) -> dict[str, np.ndarray]:
+def _slopes(model: QualityModel, batch: list[tuple[int, Bag]]) -> dict[str, np.ndarray]:
     """Gradient of the mean log loss over ``batch`` for every layer."""
     w = model.layers
-    sizes = [len(x) for _, x in batch]
-    starts, doc = np.cumsum([0, *sizes[:-1]]), np.repeat(np.arange(len(batch)), sizes)
-    a = model.forward(np.concatenate([x for _, x in batch]), starts, doc)
+    bags = [bag for _, bag in batch]
+    a = model.forward(bags)
+    starts, doc = a["starts"], a["doc"]
     d_score = (a["p"] - np.array([y for y, _ in batch])) / len(batch)
     d_z = (d_score[:, None] * w["out"])[doc]
     d_attention = (a["h"] * d_z).sum(1)
@@ -151,6 +176,7 @@ def _slopes(model: QualityModel, batch: list[tuple[int, np.ndarray]]) -> dict[st
     return {
         "encode": a["x"].T @ d_in,
         "encode_bias": d_in.sum(0),
+        "words": sum(counts.T @ d_in[part].astype(np.float32) for part, counts in word_counts(bags)),
         "attend": a["h"].T @ d_v,
         "gate": a["h"].T @ d_gate,
         "weigh": (a["v"] * a["gate"]).T @ d_e,
@@ -168,13 +194,14 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> Qualit
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [passages(text).tobytes() for text in texts(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(rows, pa.binary())], ["y", "passages"])
+            rows = [[x.tobytes() for x in passages(text)] for text in texts(batch)]
+            features, words = (pa.array([row[i] for row in rows], pa.binary()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column("y"), features, words], ["y", "features", "words"])
 
-    sample = labelled_sample(docs, labels, "quality", limit).mapInArrow(encode, "y int, passages binary").toArrow()
-    pairs = zip(sample.column("y").to_pylist(), sample.column("passages").to_pylist(), strict=True)
+    sample = labelled_sample(docs, labels, "quality", limit).mapInArrow(encode, "y int, features binary, words binary").toArrow()
     # in a fixed order, whichever task is done first
-    return fit((y, np.frombuffer(x, np.float32).reshape(-1, FEATURES)) for y, x in sorted(pairs))
+    rows = sorted(zip(*(sample.column(i).to_pylist() for i in range(3)), strict=True))
+    return fit((y, (np.frombuffer(x, np.float32).reshape(-1, FEATURES), np.frombuffer(ids, np.uint16))) for y, x, ids in rows)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "quality") -> DataFrame:

@@ -94,6 +94,22 @@ def test_classifiers_on_held_out_texts(spark):
         assert 0 < np.max(model.score("x") if module is toxicity else model.score([quality.passages("x")])) < 1
 
 
+def test_quality_depends_on_words():
+    rng = random.Random(8)
+    # two made-up words of the same form, one of them only in bad texts
+    def text(word):
+        return f"{prose(rng, rng.randrange(250))} {word} {prose(rng, rng.randrange(250))}"
+
+    model = quality.fit((int(i % 2), quality.passages(text(("zorb", "zarb")[i % 2]))) for i in range(1500))
+    scores = model.score([quality.passages(text(("zorb", "zarb")[i % 2])) for i in range(300)])
+    assert np.mean((scores >= 0.5) == np.arange(300) % 2) > 0.95
+    # more passages than are counted at once
+    bag = quality.passages(prose(rng, 1050 * quality.PASSAGE_WORDS))
+    parts = list(quality.word_counts([quality.passages(""), bag]))
+    assert len(parts) == 3 and sum(len(c) for _, c in parts) == 1051
+    assert round(sum(c.sum() for _, c in parts) * quality.PASSAGE_WORDS**0.5) == 1 + len(bag[1])
+
+
 def test_rare_toxic_texts_are_learned(spark):
     rng = random.Random(6)
     toxic = {i for i in range(4000) if i % 200 == 0}
