@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from keyflow.llm import topk, urlfilter, warc
@@ -75,3 +76,42 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
         want += [(q, rank, i, int(score[i])) for rank, i in enumerate(order, 1)]
     assert sorted(map(tuple, got)) == want
     assert topk.top_products(df.limit(0), df).count() == 0 and len(topk.top_products(df.limit(3), df.limit(3)).collect()) == 6
+
+
+def test_far_cells_and_low_bounds_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATES", 100)
+    monkeypatch.setattr(topk, "QUERIES", 5)
+    monkeypatch.setattr(topk, "SAMPLE", 200)
+    pairs = spark.sparkContext.accumulator(0)
+    evaluate = topk.best_products
+
+    def counted(pivots, candidates, asked, k):
+        pairs.add(len(candidates) * len(asked))
+        return evaluate(pivots, candidates, asked, k)
+
+    rng = np.random.default_rng(1)
+    centres = rng.normal(0, 400, (20, 24))
+    whole = np.round(centres[np.arange(2000) % 20] + rng.normal(0, 20, (2000, 24))).astype(int)
+    rows = [(i, v.tolist()) for i, v in enumerate(whole)]
+    rows[3] = (3, rows[3][1][:5])  # a shorter vector
+    whole[3, 5:] = 0
+    df = spark.createDataFrame([*rows, rows[9]], "vec_id long, vector array<long>")
+    monkeypatch.setattr(topk, "best_products", counted)
+    got = topk.top_products(df, df.where("vec_id % 33 = 0"), 4).collect()
+    want = []
+    for q in range(0, 2000, 33):
+        score = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(2000), -score)).tolist() if i != q][:4]
+        want += [(q, rank, i, int(score[i])) for rank, i in enumerate(order, 1)]
+    assert sorted(map(tuple, got)) == want
+    assert 0 < pairs.value < 0.5 * 2000 * 61
+
+
+def test_pivots_leave_few_candidates():
+    rng = np.random.default_rng(2)
+    x = np.round(rng.normal(0, 128, (3000, 64)))
+    pivots = topk.Pivots(np.arange(2000), x[:2000])
+    frame = pd.DataFrame({"vec_id": np.arange(3000), "vector": list(x.astype(int)), "apart": list(pivots.distances(x)), "norm": (x * x).sum(1)})
+    asked = frame[::100].assign(least=pivots.first_scores(np.arange(0, 3000, 100), x[::100], 10))
+    found, evaluated = topk.best_products(pivots, frame, asked, 10)
+    assert len(found) == 300 and evaluated < 0.4 * 3000 * 30
