@@ -3,17 +3,22 @@ with a stop and restart part-way; the final result must equal batch."""
 
 import collections
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from util import collect, same_bag
 
 from keyflow.plans import alphabet, greetings, orders, stores, words
+from keyflow.session import STATE_STORE
 from keyflow.streaming import jobs
+from keyflow.streaming.holding import Holder, RunningWindows
 from keyflow.streaming.runner import StreamJob
 
 LOGS = ["order_log", "store_log", "word_log", "alphabet_log", "greeting_log"]
@@ -173,3 +178,33 @@ def test_store_changes_show_in_later_orders_only(spark, data_root, tmp_path):
     assert first < second
     assert hot not in {r[2] for r in second - first}
     assert {r for r in second if r[2] != hot} == {r for r in collect(orders.orders_global_store(spark, os.path.join(data_root, "odd"))) if r[2] != hot}
+
+
+@pytest.fixture(scope="module")
+def short_logs(data_root, tmp_path_factory):
+    """The first records of each odd log."""
+    root = tmp_path_factory.mktemp("short")
+    for log in LOGS:
+        pq.write_table(pq.read_table(os.path.join(data_root, "odd", f"{log}.parquet")).slice(0, 500), root / f"{log}.parquet")
+    return str(root)
+
+
+@pytest.mark.parametrize(("name", "batch"), [
+    ("alphabet_lookup_stream", alphabet.alphabet_lookup),
+])
+def test_stateful_stream_on_a_session_with_default_state_store(spark, short_logs, tmp_path, name, batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    got, want = getattr(jobs, name)(session, short_logs, state_dir=str(tmp_path)), batch(spark, short_logs)
+    same_bag(collect(got, sorted(want.columns)), collect(want, sorted(want.columns)))
+    assert session.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider")
+
+
+def test_processors_load_where_the_library_is_missing(tmp_path):
+    file = tmp_path / "processors"
+    file.write_bytes(cloudpickle.dumps([Holder(True, False), RunningWindows(15_000)]))
+    load = f"from pyspark import cloudpickle; print(len(cloudpickle.loads(open({str(file)!r}, 'rb').read())))"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", load], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.stdout.strip() == "2", done.stderr
