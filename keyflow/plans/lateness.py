@@ -9,6 +9,7 @@ from keyflow.operators.windows import with_stream_time
 from keyflow.plans import orders
 from keyflow.plans.common import ALPHABET_LOG, GREETING_LOG, STORE_LOG, WORD_LOG, log
 from keyflow.schemas import RECORD_ID
+from keyflow.session import state_root
 from keyflow.sources.logs import distinct_records
 
 
@@ -31,9 +32,13 @@ def lateness(records: DataFrame, percent: int = 99) -> DataFrame:
 
 def topic_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lateness of all five logs, to choose a grace period or watermark delay.
-    Orders count by the time they carry, other records by their time stamp."""
+    Orders count by the time they carry, other records by their time stamp.
+
+    The times are checkpointed: stream time reads them more than once, and
+    decoding the orders costs most."""
     timed = orders.with_event_time(orders.accepted_orders(spark, tables_dir).where("ordered_at is not null"))
     every = timed.select(*RECORD_ID, F.col("event_ms").alias("t_ms"))
     for name in (STORE_LOG, GREETING_LOG, WORD_LOG, ALPHABET_LOG):
         every = every.union(distinct_records(log(spark, tables_dir, name)).select(*RECORD_ID, F.unix_millis("ts")))
-    return lateness(every)
+    state_root(spark)
+    return lateness(every.checkpoint())

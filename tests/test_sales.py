@@ -1,6 +1,7 @@
 """Jobs over whole orders, against record-by-record definitions."""
 
 import json
+import os
 from collections import defaultdict
 from decimal import Decimal
 
@@ -134,3 +135,8 @@ def test_ordered_fold(spark, tables):
     same_bag(collect(words.word_ordered_fold(spark, tables, rows_per_block=50)), want)
     joined = reduce_values(words.word_records(spark, tables), lambda a, b: F.concat(a, F.lit("-"), b), rows_per_block=50)
     same_bag(collect(joined), collect(words.word_reduce_by_key(spark, tables)))
+
+
+def test_lateness_reads_decoded_orders(spark, data_root):
+    found = lateness.topic_lateness(spark, os.path.join(data_root, "odd"))
+    assert "parse" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
