@@ -26,7 +26,8 @@ GROUP = ["order_type", "location_id", "window_start_ms"]
 def run_orders_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Run the orders application into the new folder ``out_dir``: ``orders``
     (typed orders and the quarantine), ``revenue`` and ``counts`` (windowed
-    results, a table per order type). The log is decoded once.
+    results, a table per order type). The log is decoded once, and the stream time
+    of its orders is found once.
 
     Returns the ledger: records and amount per order type and outcome. Each
     record has one outcome: ``empty``, ``rejected``, ``no_location``, ``late``,
@@ -34,13 +35,15 @@ def run_orders_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     """
     O.run_order_ingest(spark, tables_dir, f"{out_dir}/orders")
     orders, quarantine = O.read_ingested(spark, f"{out_dir}/orders")
-    write_topic(O.orders_window_revenue(spark, tables_dir, orders=orders), f"{out_dir}/revenue", "order_type")
-    write_topic(O.orders_window_count(spark, tables_dir, orders=orders), f"{out_dir}/counts", "order_type")
+    state_root(spark)
+    pairs = O.windowed_pairs(orders.select(*O.WINDOW_COLUMNS, "ordered_at")).checkpoint()
+    write_topic(O.orders_window_revenue(spark, tables_dir, pairs=pairs), f"{out_dir}/revenue", "order_type")
+    write_topic(O.orders_window_count(spark, tables_dir, pairs=pairs), f"{out_dir}/counts", "order_type")
 
     late = F.col("window_end_ms") <= F.col("stream_ms")
     reason = F.when(F.col("location_id").isNull(), "no_location").when(late, "late").otherwise("kept")
     amount = F.sum("final_amount").cast(TOTAL)
-    read = O.windowed_pairs(orders).groupBy("order_type", reason.alias("outcome")).agg(F.count(F.lit(1)).alias("records"), amount.alias("amount"))
+    read = pairs.groupBy("order_type", reason.alias("outcome")).agg(F.count(F.lit(1)).alias("records"), amount.alias("amount"))
     revenue = spark.read.parquet(f"{out_dir}/revenue")
     counted = revenue.groupBy("order_type").agg(F.sum("order_count").alias("records"), F.sum("revenue").cast(TOTAL).alias("amount"))
     counted = counted.select("order_type", F.lit("counted").alias("outcome"), "records", "amount")

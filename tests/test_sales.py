@@ -140,3 +140,10 @@ def test_ordered_fold(spark, tables):
 def test_lateness_reads_decoded_orders(spark, data_root):
     found = lateness.topic_lateness(spark, os.path.join(data_root, "odd"))
     assert "parse" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_orders_job_finds_stream_time_once(spark, data_root, monkeypatch):
+    found, windowed_pairs = [], orders.windowed_pairs
+    monkeypatch.setattr(orders, "windowed_pairs", lambda *args, **kwargs: found.append(args) or windowed_pairs(*args, **kwargs))
+    assert sales.orders_job(spark, os.path.join(data_root, "odd")).count()
+    assert len(found) == 1
