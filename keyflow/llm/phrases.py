@@ -32,6 +32,8 @@ SAMPLE = 20_000
 BITS, PARTS = 1 << 26, 64
 #: Words whose phrases a task counts before it gives them out.
 WORDS = 4_000_000
+#: Places in a text whose hashes are looked up at once.
+BLOCK = 1 << 18
 
 # Lower case for A to Z, one mark for what ends a piece, one for what ends a word.
 _LETTERS = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -55,6 +57,17 @@ def _proposed(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (table[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
+def _proposed_pairs(tables: list, hashes: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    """For each table, whether it has the pair of words at each place but the last."""
+    found = [np.zeros(len(ids) - 1, bool) for _ in tables]
+    for i in range(0, len(ids) - 1, BLOCK):
+        words = hashes[ids[i : i + BLOCK + 1]]
+        pairs = _pair_hash(words[:-1], words[1:])
+        for table, out in zip(tables, found, strict=True):
+            out[i : i + BLOCK] = _proposed(table, pairs)
+    return found
+
+
 class Counting:
     """Counts the phrases of one task: those whose parts are all in the tables
     ``new`` (of words and of pairs) but were not all in ``old``."""
@@ -74,15 +87,16 @@ class Counting:
         if known is None:
             known = self.known[lang] = defaultdict(self.numbers.__next__, {b"": -1, b"\n": 0})
         words = text.encode(errors="replace").translate(_LETTERS).replace(b"\n", b" \n ").split(b" ")
-        ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        self.parts += [ids[ids >= 0], np.zeros(1, np.int64)]
+        ids = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+        self.parts += [ids[ids >= 0], np.zeros(1, np.int32)]
         self.size += len(ids)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """The phrases and counts so far; counting then starts afresh."""
         if not self.parts:
             return
-        ids = np.concatenate([np.zeros(1, np.int64), *self.parts, np.zeros(2, np.int64)])
+        ids = np.concatenate([np.zeros(1, np.int32), *self.parts, np.zeros(2, np.int32)])
+        self.parts = []
         total = next(self.numbers)
         names, langs, hashes = [""] * total, np.zeros(total, np.int64), np.zeros(total, np.uint64)
         order = [*self.known]
@@ -96,29 +110,30 @@ class Counting:
             sums = np.bincount(langs, np.where(np.arange(total) > 0, counts, 0), len(order)).astype(np.int64)
             yield self._batch(order, np.arange(len(order)), 0, [""] * len(order), sums)
         a, b, c = ids[:-2], ids[1:-1], ids[2:]
-        pair, triple = (a > 0) & (b > 0), (a > 0) & (b > 0) & (c > 0)
+        pair = (a > 0) & (b > 0)
         word_old, word_new = (_proposed(tables[0], hashes) for tables in (self.old, self.new))
         due = pair & word_new[a] & word_new[b] & ~(word_old[a] & word_old[b])
         yield from self._counted(order, langs, names, [a[due], b[due]])
-        pairs = _pair_hash(hashes[a], hashes[b])
-        pair_old, pair_new = (np.append(_proposed(tables[1], pairs), False) for tables in (self.old, self.new))
-        due = triple & pair_new[:-1] & pair_new[1:] & ~(pair_old[:-1] & pair_old[1:])
+        pair_old, pair_new = _proposed_pairs([self.old[1], self.new[1]], hashes, ids)
+        due = pair & (c > 0) & pair_new[:-1] & pair_new[1:] & ~(pair_old[:-1] & pair_old[1:])
         yield from self._counted(order, langs, names, [a[due], b[due], c[due]])
         self.clear()
 
     def _counted(self, order: list, langs: np.ndarray, names: list, columns: list) -> Iterator[pa.RecordBatch]:
-        keys, back = columns[0], None
-        for column in columns[1:]:
-            if back is not None:
-                keys = back
-            found, back, counts = np.unique(keys << 32 | column, return_inverse=True, return_counts=True)
-        if len(columns[0]):
-            first = np.empty(len(found), np.int64)
-            first[back] = np.arange(len(back))
-            for i in range(0, len(found), 1 << 17):
-                at = first[i : i + (1 << 17)]
-                phrases = [*map(" ".join, zip(*([names[j] for j in column[at].tolist()] for column in columns)))]
-                yield self._batch(order, langs[columns[0][at]], len(columns), phrases, counts[i : i + (1 << 17)])
+        """Counts of the phrases whose words the columns give. Each phrase is one
+        number, from which its words are read back: for three words, the place of
+        the first two among all such pairs, and the third."""
+        keys, pairs = columns[0].astype(np.int64) << 32 | columns[1], None
+        if len(columns) == 3:
+            places, pairs = pd.factorize(keys)
+            keys = places << 32 | columns[2]
+        found, counts = np.unique(keys, return_counts=True)
+        del keys
+        for i in range(0, len(found), 1 << 17):
+            first, last = found[i : i + (1 << 17)] >> 32, found[i : i + (1 << 17)] & 0xFFFFFFFF
+            words = [first, last] if pairs is None else [pairs[first] >> 32, pairs[first] & 0xFFFFFFFF, last]
+            phrases = [*map(" ".join, zip(*([names[j] for j in column.tolist()] for column in words)))]
+            yield self._batch(order, langs[words[0]], len(words), phrases, counts[i : i + (1 << 17)])
 
     @staticmethod
     def _batch(order: list, langs: np.ndarray, size: int, phrases: list, counts: np.ndarray) -> pa.RecordBatch:

@@ -2,11 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from keyflow.llm.phrases import collocations
+from keyflow.llm.phrases import BITS, Counting, collocations
 
 
 def plain(rows, at_least, top):
@@ -47,3 +49,20 @@ def test_equals_plain_counting(spark, sample):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_counting_needs_little_memory_for_each_word():
+    rng = np.random.default_rng(3)
+    every = np.full(BITS // 8, 255, np.uint8)
+    counting = Counting((None, None), (every, every), True)
+    for _ in range(50):
+        counting.add("en", " ".join(map(str, rng.integers(0, 300, 20_000))))
+    size = counting.size
+    tracemalloc.start()
+    try:
+        for _ in counting.rows():
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * size
