@@ -31,7 +31,7 @@ SAMPLE = 20_000
 #: Bits of a table, a power of two, and the parts in which it is built.
 BITS, PARTS = 1 << 26, 64
 #: Words whose phrases a task counts before it gives them out.
-WORDS = 4_000_000
+WORDS = 1_000_000
 #: Places in a text whose hashes are looked up at once.
 BLOCK = 1 << 18
 
