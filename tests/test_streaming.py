@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from util import collect, same_bag
 
 from keyflow.plans import alphabet, greetings, orders, stores, words
-from keyflow.session import STATE_STORE
+from keyflow.session import SHUFFLE_PARTITIONS, STATE_PARTITIONS, STATE_STORE, rocksdb_state
 from keyflow.streaming import jobs
 from keyflow.streaming.holding import Holder, RunningWindows
 from keyflow.streaming.runner import StreamJob
@@ -213,3 +213,13 @@ def test_processors_load_where_the_library_is_missing(tmp_path):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", load], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert done.stdout.strip() == "2", done.stderr
+
+
+def test_a_stateful_query_has_no_more_state_than_its_cores_need(spark):
+    session = spark.newSession()
+    most = STATE_PARTITIONS * spark.sparkContext.defaultParallelism
+    for asked, given in [(most + 100, most), (1, 1)]:
+        session.conf.set(SHUFFLE_PARTITIONS, asked)
+        with rocksdb_state(session):
+            assert int(session.conf.get(SHUFFLE_PARTITIONS)) == given
+        assert int(session.conf.get(SHUFFLE_PARTITIONS)) == asked
