@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from util import collect, same_bag
 
 from keyflow.plans import alphabet, greetings, orders, stores, words
 from keyflow.session import SHUFFLE_PARTITIONS, STATE_PARTITIONS, STATE_STORE, rocksdb_state
-from keyflow.streaming import jobs
+from keyflow.streaming import holding, jobs
 from keyflow.streaming.holding import Holder, RunningWindows
 from keyflow.streaming.runner import StreamJob
 
@@ -223,3 +224,31 @@ def test_a_stateful_query_has_no_more_state_than_its_cores_need(spark):
         with rocksdb_state(session):
             assert int(session.conf.get(SHUFFLE_PARTITIONS)) == given
         assert int(session.conf.get(SHUFFLE_PARTITIONS)) == asked
+
+
+@pytest.mark.parametrize(("name", "batch"), [
+    ("alphabet_lookup_stream", alphabet.alphabet_lookup),
+    ("word_window_hopping_stream", words.word_window_hopping),
+    ("orders_window_revenue_stream", orders.orders_window_revenue),
+])
+def test_a_micro_batch_larger_than_what_is_taken_in_at_once(spark, short_logs, tmp_path, monkeypatch, name, batch):
+    monkeypatch.setattr(holding, "ROWS_IN", 7)
+    monkeypatch.setattr(holding, "ROWS_OUT", 5)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    got, want = getattr(jobs, name)(session, short_logs, state_dir=str(tmp_path)), batch(spark, short_logs)
+    same_bag(collect(got, sorted(want.columns)), collect(want, sorted(want.columns)))
+
+
+def test_rows_are_taken_in_as_they_come():
+    taken = []
+    parts = (taken.append(i) or pd.DataFrame({"n": range(holding.ROWS_IN // 2)}) for i in range(6))
+    assert len(next(holding.gathered(parts))) == holding.ROWS_IN
+    assert len(taken) == 2
+
+
+def test_stream_time_counts_from_the_first_record():
+    times = holding.StreamTimes(None)
+    for offset, ms in [(10, 9000), (20, 3000), (30, 9500)]:
+        times.add(np.array([offset]), np.array([ms]))
+    assert times.at(np.array([10, 20, 30]), np.array([9000, 3000, 9500])).tolist() == [9000, 9000, 9500]
