@@ -1,9 +1,12 @@
 from decimal import Decimal
 
 import brute
+from pyspark.sql import functions as F
 from util import collect, same_bag
 
+from keyflow.functions import jsoncodec
 from keyflow.plans import orders, stores
+from keyflow.schemas import ENVELOPE
 
 
 def test_ingest_matches_strict_decoder(spark, tables):
@@ -125,3 +128,26 @@ def test_topic_read(spark, tables):
     got = orders.topic_read(spark, tables)
     assert got.count() == len(brute.distinct(brute.rows(tables, "order_log")))
     assert orders.topic_read(spark, tables, start="latest").count() == 0
+
+
+def test_orders_in_the_producers_form_take_the_short_way(spark):
+    """Values made up for the test. A space before a value changes nothing but its form."""
+    order = '{"orderId":1,"locationId":"a","finalAmount":2.50,"orderType":"GENERAL","orderLineItems":[{"item":"tea","count":1,"amount":2.50}],"orderedDateTime":"2025-01-02T03:04:05.123456789"}'
+    changes = [
+        ('"a"', '"é\\"\\\\"'), ('"a"', "5"), ('"a"', "null"), ("2.50,", "2.505,"), ("2.50,", "null,"), ("2.50,", '"2.50",'), ("GENERAL", "general"),
+        ('[{"item"', '[null,{"item"'), ('"tea"', "7"), ('"count":1', '"count":99999999999'), ("01-02T", "02-30T"), ("T03:04:05.123456789", ""), ("}]", ',"x":1}]'), ('9"}', '9","x":1}'), ('9"}', '9"} 1'),
+    ]
+    values = [order, *[order.replace(old, new, 1) for old, new in changes]]
+    assert len(set(values)) == len(values)
+
+    def decode(rows):
+        log = spark.createDataFrame([(None, v, "orders", 0, i, None) for i, v in enumerate(rows)], ENVELOPE)
+        return [tuple(r) for r in jsoncodec.decode_orders(log).drop("value").orderBy("offset").collect()]
+
+    decoded = decode(values)
+    assert decoded == decode([f" {v}" for v in values])
+    assert {r[5] for r in decoded} > {None, "unknown field", "invalid orderLineItems"}
+
+    forms = spark.createDataFrame([(order,), (f" {order}",)], "value string")
+    short = jsoncodec._written_orders(F.lit(None))  # null where the value has to be read field by field
+    assert [r[0] for r in forms.select(short.isNotNull()).collect()] == [True, False]
